@@ -94,3 +94,45 @@ def ntile_of(position: Column, size: Column, tiles: int) -> Column:
     in_big = F.call_function("div", position - 1, base + 1) + 1
     in_small = rem + F.call_function("div", position - big_rows - 1, F.greatest(base, F.lit(1))) + 1
     return F.when(position <= big_rows, in_big).otherwise(in_small).cast("int")
+
+
+def running_total(
+    df: DataFrame,
+    order_by: list[Column],
+    value_cols: list[str],
+    prefix: str = "_before_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``<prefix><v>``: the sum of ``v`` over all rows strictly before each row in ``order_by``.
+
+    An exact global prefix sum without an unpartitioned window: rows are
+    range-partitioned and sorted, each range sums its own rows, the range
+    totals (one row per range, a bounded table) give each range its offset,
+    and a window inside each range adds the rest.  The order must be total.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_o_pid"),
+        *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+    )
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.select(
+        "*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_w_{v}") for v in value_cols]
+    )
+    # One offset row per range: the broadcast is bounded by the number of ranges.
+    out = out.join(F.broadcast(offsets), out["_pid"] == offsets["_o_pid"])
+    out = out.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_o_{v}") + F.col(f"_w_{v}")).alias(f"{prefix}{v}") for v in value_cols],
+    )
+    return out
