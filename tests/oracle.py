@@ -28,6 +28,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_datetime64()
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

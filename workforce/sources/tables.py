@@ -44,3 +44,16 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigger: int = 1):
+    """A file stream of table ``name`` at ``path``: a folder of Parquet files, or one file in a shared folder.
+
+    A single file is streamed through its folder with a file-name filter, so
+    new files of other tables in that folder are never picked up.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
