@@ -71,3 +71,14 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_employee_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means personas over all employees, named by the persona rule."""
     return pipeline.segment_employees(_employees(spark, tables_dir))
+
+
+def model_bi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard feed from the fitted models: one wide row per employee with the forest's
+    risk score and band (current staff) and the k-means persona (all employees)."""
+    from workforce.operators.dashboards import bi_extract
+
+    emp = _employees(spark, tables_dir)
+    risk = score_attrition_risk(spark, tables_dir)
+    personas = segment_employee_personas(spark, tables_dir)
+    return bi_extract(emp, risk, personas)
