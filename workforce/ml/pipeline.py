@@ -43,7 +43,14 @@ def fit_attrition_model(employees: DataFrame, seed: int = 42, test_fraction: flo
     split = stratified_split(feats, test_fraction=test_fraction, seed=seed)
     weights = balanced_class_weights(split).select("label", "weight")
     # Two classes at most, so the broadcast weight table is bounded.
-    rows = with_feature_vector(split.join(F.broadcast(weights), "label", "left")).checkpoint(eager=True)
+    # Adaptive execution may pack a small table into one partition, which would train on one core;
+    # spreading the rows over the cluster's parallelism keeps every core busy.
+    parallelism = employees.sparkSession.sparkContext.defaultParallelism
+    rows = (
+        with_feature_vector(split.join(F.broadcast(weights), "label", "left"))
+        .repartition(parallelism, "EmployeeID")
+        .checkpoint(eager=True)
+    )
     model = train_attrition_model(rows.filter(~F.col("is_test")), seed=seed, **forest_params)
     return AttritionModel(model=model, rows=rows)
 
