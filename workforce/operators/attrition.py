@@ -112,12 +112,12 @@ def department_vs_company(employees: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(_leaver()).cast("long").alias("left")
     )
     return (
-        depts.select(
+        depts.withColumn("_all_left", F.sum("left").over(everyone))
+        .withColumn("_all_n", F.sum("n").over(everyone))
+        .select(
             "Department",
             round_ratio("left", "n", 2, scale=100).alias("dept_attrition_pct"),
-            round_ratio(F.sum("left").over(everyone), F.sum("n").over(everyone), 2, scale=100).alias(
-                "company_attrition_pct"
-            ),
+            round_ratio("_all_left", "_all_n", 2, scale=100).alias("company_attrition_pct"),
         )
         .orderBy(F.desc("dept_attrition_pct"), F.asc_nulls_first("Department"))
     )
@@ -324,12 +324,13 @@ def eda_snapshot(employees: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("headcount"), F.sum(_leaver()).cast("long").alias("left")
     )
     return (
-        depts.select(
+        depts.withColumn("_all_left", F.sum("left").over(everyone))
+        .withColumn("_all_n", F.sum("headcount").over(everyone))
+        .select(
             "Department",
             "headcount",
             round_ratio_half_even("left", "headcount", 1, scale=100).alias("attrition_rate_pct"),
-            round_ratio_half_even(F.sum("left").over(everyone), F.sum("headcount").over(everyone), 1,
-                                  scale=100).alias("company_rate_pct"),
+            round_ratio_half_even("_all_left", "_all_n", 1, scale=100).alias("company_rate_pct"),
             (F.col("left") / F.col("headcount")).alias("_rate"),
         )
         .filter(F.col("Department").isNotNull())

@@ -30,9 +30,12 @@ def rating_below_own_average(employees: DataFrame, reviews: DataFrame, year: int
     ``employees`` appear; an employee with two reviews that year can appear twice.
     """
     per_emp = Window.partitionBy("EmployeeID")
-    rated = distinct_reviews(reviews).withColumn(
-        "avg_rating",
-        round_ratio(F.sum("PerformanceRating").over(per_emp), F.count("PerformanceRating").over(per_emp), 2),
+    rated = (
+        distinct_reviews(reviews)
+        .withColumn("_sum", F.sum("PerformanceRating").over(per_emp))
+        .withColumn("_n", F.count("PerformanceRating").over(per_emp))
+        .withColumn("avg_rating", round_ratio("_sum", "_n", 2))
+        .drop("_sum", "_n")
     )
     below = rated.filter(
         (F.col("ReviewYear") == year)

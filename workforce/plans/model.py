@@ -1,7 +1,8 @@
 """Model jobs: features, split, attrition risk scores, evaluation and personas.
 
-A fitted model is kept per (session, tables folder) for the life of the
-process, so the scoring, evaluation and importance jobs share one fit.
+A fitted forest and the fitted personas are kept per (session, tables
+folder) for the life of the process, so the scoring, evaluation, importance
+and extract jobs share one fit of each.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from workforce.ml.forest import feature_importance as top_importances
 from workforce.sources import read_table
 
 _FITTED: dict[tuple[int, str], pipeline.AttritionModel] = {}
+_PERSONAS: dict[tuple[int, str], DataFrame] = {}
 
 
 def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +72,10 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_employee_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means personas over all employees, named by the persona rule."""
-    return pipeline.segment_employees(_employees(spark, tables_dir))
+    key = (id(spark), tables_dir)
+    if key not in _PERSONAS:
+        _PERSONAS[key] = pipeline.segment_employees(_employees(spark, tables_dir))
+    return _PERSONAS[key]
 
 
 def model_bi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
