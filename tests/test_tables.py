@@ -113,3 +113,17 @@ def test_incremental_merge_matches_one_shot(spark, scratch):
     # A restart with the same feed finds nothing new and keeps the table.
     table.apply_feed(feed)
     assert sorted(table.table().select(*emp.columns).collect()) == expected
+
+
+def test_filtered_kpis_match_the_cube(spark):
+    from workforce.operators.dashboards import filtered_kpis, sliced_kpis
+
+    rows = [(1, "Sales", "yes ", "No", 0.7, "A"), (2, "Sales", "No", "Yes", None, "A"), (3, "HR", "YES", "No", 0.2, "B")]
+    extract = spark.createDataFrame(rows, "EmployeeID long, Department string, OverTime string, Attrition string, "
+                                          "AttritionRiskScore double, SegmentLabel string")
+    got = filtered_kpis(extract, {"OverTime": ["Yes"]}, by=("Department",)).collect()
+    cube = {(r["Department"], r["OverTime"]): r for r in sliced_kpis(extract).filter("slice_id = 4").collect()}
+    for r in got:
+        c = cube[(r["Department"], "Yes")]
+        assert (r["headcount"], r["high_risk_count"], r["attrition_rate"]) == (
+            c["headcount"], c["high_risk_count"], c["attrition_rate"])

@@ -70,37 +70,64 @@ def _long_form(table: str, wide: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def audit_table_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, check_name) with the number of violating rows, zeros included.
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-    Checks: null_key and duplicate_key for every table; orphan_employee for the
-    facts; NULL age, over-long text and out-of-range codes for employees; bad
-    ratings, months and change types for the facts.
-    """
+
+def check_primary_keys(tables: dict[str, DataFrame], names=HR_TABLES) -> DataFrame:
+    """Per table: rows with a NULL key (null_key) and rows beyond the first per key (duplicate_key)."""
     parts = []
-    employee_ids = tables["employees"].select("EmployeeID").filter(F.col("EmployeeID").isNotNull()).distinct()
-    for table in HR_TABLES:
-        df = tables[table]
+    for table in names:
         key = PRIMARY_KEYS[table]
-        checks = _domain_checks(table)
-        wide = df.agg(
+        wide = tables[table].agg(
             F.count_if(F.col(key).isNull()).alias("null_key"),
             (F.count(key) - F.count_distinct(key)).alias("duplicate_key"),
-            *[F.count_if(cond).alias(name) for name, cond in checks],
         )
-        parts.append(_long_form(table, wide, ["null_key", "duplicate_key"] + [n for n, _ in checks]))
-        if table in FACT_TABLES:
-            per_employee = df.filter(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID").agg(
-                F.count(F.lit(1)).alias("_rows")
-            )
-            orphans = per_employee.join(employee_ids, "EmployeeID", "left_anti").agg(
-                F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_employee")
-            )
-            parts.append(_long_form(table, orphans, ["orphan_employee"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(_long_form(table, wide, ["null_key", "duplicate_key"]))
+    return _union(parts)
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], facts=FACT_TABLES) -> DataFrame:
+    """Per fact table: rows whose non-NULL EmployeeID is not an employee (orphan_employee).
+
+    Facts are first counted per EmployeeID (partial aggregation collapses a
+    hot employee), then anti-joined to the distinct employee ids.
+    """
+    employee_ids = tables["employees"].select("EmployeeID").filter(F.col("EmployeeID").isNotNull()).distinct()
+    parts = []
+    for table in facts:
+        per_employee = tables[table].filter(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID").agg(
+            F.count(F.lit(1)).alias("_rows")
+        )
+        orphans = per_employee.join(employee_ids, "EmployeeID", "left_anti").agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_employee")
+        )
+        parts.append(_long_form(table, orphans, ["orphan_employee"]))
+    return _union(parts)
+
+
+def check_column_domains(tables: dict[str, DataFrame], names=HR_TABLES) -> DataFrame:
+    """Per table and check: NULL ages, over-long text and codes outside their allowed ranges or values."""
+    parts = []
+    for table in names:
+        checks = _domain_checks(table)
+        if checks:
+            wide = tables[table].agg(*[F.count_if(cond).alias(name) for name, cond in checks])
+            parts.append(_long_form(table, wide, [n for n, _ in checks]))
+    return _union(parts)
+
+
+def audit_table_integrity(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per (table_name, check_name) with the number of violating rows, zeros included.
+
+    The union of :func:`check_primary_keys`, :func:`check_foreign_keys` and
+    :func:`check_column_domains`.  Catalyst merges each table's key and
+    domain counts into scans of only the columns they need.
+    """
+    return _union([check_primary_keys(tables), check_foreign_keys(tables), check_column_domains(tables)])
 
 
 AUDIT_TABLE_INTEGRITY_SQL = """

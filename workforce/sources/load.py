@@ -61,6 +61,20 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def publish_tables(tables: dict[str, DataFrame], database: str | None = None, prefix: str = "") -> None:
+    """Make tables queryable by SQL under their names.
+
+    Without ``database`` they become temporary views of this session; with one,
+    each named table in that database is replaced (other tables there are
+    left alone).
+    """
+    for name, df in tables.items():
+        if database is None:
+            df.createOrReplaceTempView(f"{prefix}{name}")
+        else:
+            df.write.mode("overwrite").saveAsTable(f"{database}.{prefix}{name}")
+
+
 def load_hr_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -93,9 +107,9 @@ def load_hr_tables(
 
     counts = []
     rejected = spark.read.parquet(os.path.join(target_dir, QUARANTINE)).groupBy("table_name").count()
-    for table in HR_TABLES:
-        loaded = spark.read.parquet(os.path.join(target_dir, table))
-        loaded.createOrReplaceTempView(f"{view_prefix}{table}")
+    loaded_tables = {t: spark.read.parquet(os.path.join(target_dir, t)) for t in HR_TABLES}
+    publish_tables(loaded_tables, prefix=view_prefix)
+    for table, loaded in loaded_tables.items():
         counts.append(loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(table).alias("table_name"),
                                                                                "rows_loaded"))
     loaded_counts = counts[0]
