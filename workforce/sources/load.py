@@ -48,15 +48,17 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if table == "salary_history":
             df = df.withColumn("MonthlyIncome", F.round(F.col("MonthlyIncome")).cast("int"))
         df = _keep_one_per_key(df, table)
-        # A left join rather than a broadcast: the employee key set grows with the data;
-        # adaptive execution splits a hot EmployeeID across tasks if one appears.
-        df = df.join(loaded_ids, df["EmployeeID"] == loaded_ids["_known_id"], "left")
+        # Orphan ids are found on distinct ids (a hot employee collapses map-side), so the
+        # rows meet only the small orphan set, which adaptive execution can broadcast.
+        fact_ids = df.select(F.col("EmployeeID").alias("_known_id")).filter(F.col("_known_id").isNotNull()).distinct()
+        orphan_ids = fact_ids.join(loaded_ids, "_known_id", "left_anti").withColumn("_orphan", F.lit(True))
+        df = df.join(orphan_ids, df["EmployeeID"] == orphan_ids["_known_id"], "left")
         df = df.withColumn(
             "_reason",
             F.when(F.col(key).isNull(), F.lit("null_key"))
             .when(F.col("_copy") > 1, F.lit("duplicate_key"))
-            .when(F.col("EmployeeID").isNotNull() & F.col("_known_id").isNull(), F.lit("orphan_employee")),
-        ).drop("_copy", "_known_id")
+            .when(F.coalesce(F.col("_orphan"), F.lit(False)), F.lit("orphan_employee")),
+        ).drop("_copy", "_known_id", "_orphan")
         out[table] = df
     return out
 
