@@ -111,3 +111,51 @@ def test_forest_scores_and_held_out_quality(spark):
     assert len(imp) == 12 and len({r["feature"] for r in imp}) == 12
     assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
     assert sum(r["importance"] for r in imp) <= 1.0 + 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_standardize_and_weights_match_sql(spark, folder):
+    d = sf_dir(folder)
+    assert_same_rows(jobs.standardize_features(spark, d), duck(d, segments.STANDARDIZE_FEATURES_SQL))
+    assert_same_rows(jobs.balanced_class_weights(spark, d), duck(d, split.BALANCED_CLASS_WEIGHTS_SQL))
+
+
+def test_personas_are_a_kmeans_fixed_point(spark):
+    d = sf_dir("sf0.001")
+    emp = jobs._employees(spark, d)
+    seg = jobs.segment_employee_personas(spark, d)
+    z = segments.standardize(emp).join(seg.select("EmployeeID", "Segment", "SegmentLabel"), "EmployeeID")
+    zcols = [f"z_{c}" for c in segments.SEGMENT_FEATURES]
+    complete = z.dropna(subset=zcols)
+    assert complete.filter(F.col("Segment").isNull()).count() == 0
+    assert z.filter(F.col("Segment").isNull()).count() == z.count() - complete.count()
+    centres = {r["Segment"]: [r[c] for c in zcols] for r in complete.groupBy("Segment").agg(
+        *[F.avg(c).alias(c) for c in zcols]).collect()}
+    assert sorted(centres) == [0, 1, 2, 3]
+    for r in complete.collect():
+        dist = {s: sum((r[c] - m) ** 2 for c, m in zip(zcols, cen)) for s, cen in centres.items()}
+        assert dist[r["Segment"]] <= min(dist.values()) + 1e-9
+    labels = {r["Segment"]: r["SegmentLabel"] for r in complete.select("Segment", "SegmentLabel").distinct().collect()}
+    assert len(set(labels.values())) == 4
+
+
+def test_approximate_quartiles_rank_error(spark):
+    from workforce.plans import compensation
+
+    d = sf_dir("odd")
+    approx = {r["Department"]: r for r in compensation.approx_compensation_quartiles(spark, d).collect()}
+    incomes = {}
+    for r in jobs._employees(spark, d).select("Department", "MonthlyIncome").collect():
+        if r["MonthlyIncome"] is not None:
+            incomes.setdefault(r["Department"], []).append(r["MonthlyIncome"])
+    assert set(approx) == set(incomes)
+    for dept, values in incomes.items():
+        values.sort()
+        n = len(values)
+        row = approx[dept]
+        assert row["n"] == n and row["q1"] <= row["median"] <= row["q3"]
+        for p, col in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            v = row[col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, (dept, col)
+            assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
