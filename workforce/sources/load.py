@@ -89,7 +89,19 @@ def load_hr_tables(
     loaded employees.  Each loaded table is registered as a temporary view
     (``<view_prefix><table>``) for SQL use.
     """
-    classified = classify_rows(tables)
+    # Each classified table feeds two writes (loaded rows and quarantine) and the
+    # employees also feed every fact check, so each is computed once and kept.
+    # The choice of kept copy is ordered on every column, so a lost partition is
+    # recomputed to the same rows.
+    classified = {t: df.persist() for t, df in classify_rows(tables).items()}
+    try:
+        return _write_loaded(spark, classified, target_dir, view_prefix)
+    finally:
+        for df in classified.values():
+            df.unpersist()
+
+
+def _write_loaded(spark: SparkSession, classified: dict[str, DataFrame], target_dir: str, view_prefix: str) -> DataFrame:
     quarantine_parts = []
     for table in HR_TABLES:
         df = classified[table]
