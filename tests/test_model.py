@@ -159,3 +159,12 @@ def test_approximate_quartiles_rank_error(spark):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (dept, col)
             assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_segment_attrition_counts_every_employee(spark):
+    d = sf_dir("sf0.001")
+    rows = jobs.segment_attrition(spark, d).collect()
+    assert sum(r["headcount"] for r in rows) == jobs._employees(spark, d).count()
+    assert all(0 <= r["left_count"] <= r["headcount"] for r in rows)
+    assert {r["SegmentLabel"] for r in rows} - {None} == {
+        "Stable Core", "High Performer / Flight Risk", "Disengaged", "Early-Career Builder"}

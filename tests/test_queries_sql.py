@@ -5,11 +5,12 @@ import pytest
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
 from workforce.operators import attendance as att_ops
+from workforce.operators import catalogue as catalogue_ops
 from workforce.operators import compensation as comp_ops
 from workforce.operators import headcount as head_ops
 from workforce.operators import performance as perf_ops
 from workforce.operators import risk as risk_ops
-from workforce.plans import attendance, compensation, headcount, performance, risk
+from workforce.plans import attendance, catalogue, compensation, headcount, performance, risk
 
 CASES = [
     (compensation.income_by_role, comp_ops.INCOME_BY_ROLE_SQL, False),
@@ -35,3 +36,17 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql, ordered):
     d = sf_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql), ordered=ordered)
+
+
+ADDED = [
+    (catalogue.pay_against_role_base, catalogue_ops.PAY_AGAINST_ROLE_BASE_SQL, True),
+    (catalogue.uncatalogued_roles, catalogue_ops.UNCATALOGUED_ROLES_SQL, False),
+    (attendance.attendance_monthly_trend, att_ops.ATTENDANCE_MONTHLY_TREND_SQL, True),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,ordered", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_queries_match_reference_sql(spark, folder, job, sql, ordered):
+    d = sf_dir(folder)
+    assert_same_rows(job(spark, d), duck(d, sql), ordered=ordered)

@@ -17,6 +17,7 @@ import sys
 from workforce.plans import (
     attendance,
     attrition,
+    catalogue,
     compensation,
     headcount,
     model,
@@ -29,7 +30,7 @@ from workforce.plans import (
 )
 
 _MODULES = (attrition, compensation, headcount, performance, attendance, risk, quality, reports, model, streams,
-            synthesis)
+            catalogue, synthesis)
 
 
 def jobs() -> dict:

@@ -56,3 +56,41 @@ SELECT Attrition,
        CAST((2 * 100 * SUM(WFHDays) + COUNT(WFHDays)) // (2 * COUNT(WFHDays)) AS DOUBLE) / 100 AS avg_monthly_wfh_days
 FROM j GROUP BY Attrition
 """
+
+
+def attendance_monthly_trend(attendance: DataFrame) -> DataFrame:
+    """Company-wide attendance per month: rows, employees and mean leaves, late marks and home days.
+
+    Repeated AttendanceIDs count once; rows with no year or a month outside
+    1..12 are left out.  Means are per attendance row over non-NULL values,
+    rounded half away from zero to 2 places.
+    """
+    valid = attendance.filter(F.col("Year").isNotNull() & F.col("Month").between(1, 12))
+    unique_rows = valid.select("AttendanceID", "EmployeeID", "Year", "Month", *MEASURES).dropDuplicates(
+        ["AttendanceID"]
+    )
+    monthly = unique_rows.groupBy("Year", "Month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("EmployeeID").alias("employees"),
+        *[F.sum(m).alias(f"s_{m}") for m in MEASURES],
+        *[F.count(m).alias(f"n_{m}") for m in MEASURES],
+    )
+    return monthly.select(
+        "Year",
+        "Month",
+        "rows",
+        "employees",
+        round_ratio("s_LeavesTaken", "n_LeavesTaken", 2).alias("avg_leaves"),
+        round_ratio("s_LateMarks", "n_LateMarks", 2).alias("avg_late_marks"),
+        round_ratio("s_WFHDays", "n_WFHDays", 2).alias("avg_wfh_days"),
+    ).orderBy("Year", "Month")
+
+
+ATTENDANCE_MONTHLY_TREND_SQL = """
+WITH a AS (SELECT DISTINCT ON (AttendanceID) * FROM attendance WHERE Year IS NOT NULL AND Month BETWEEN 1 AND 12)
+SELECT Year, Month, COUNT(*) AS rows, COUNT(DISTINCT EmployeeID) AS employees,
+       CAST((2 * 100 * SUM(LeavesTaken) + COUNT(LeavesTaken)) // (2 * COUNT(LeavesTaken)) AS DOUBLE) / 100 AS avg_leaves,
+       CAST((2 * 100 * SUM(LateMarks) + COUNT(LateMarks)) // (2 * COUNT(LateMarks)) AS DOUBLE) / 100 AS avg_late_marks,
+       CAST((2 * 100 * SUM(WFHDays) + COUNT(WFHDays)) // (2 * COUNT(WFHDays)) AS DOUBLE) / 100 AS avg_wfh_days
+FROM a GROUP BY Year, Month ORDER BY Year, Month
+"""

@@ -352,3 +352,13 @@ FROM d, c
 WHERE d.Department IS NOT NULL
 ORDER BY d.l / d.n DESC, d.Department
 """
+
+
+def attrition_by_segment(employees: DataFrame, segments: DataFrame, label_col: str = "SegmentLabel") -> DataFrame:
+    """Headcount, leavers and rate (1 place) per persona; employees without a persona form a NULL group."""
+    df = employees.select("EmployeeID", "Attrition").join(segments.select("EmployeeID", label_col), "EmployeeID", "left")
+    return (
+        _rates(df, [label_col], places=1, rate_name="attrition_pct")
+        .select(label_col, "headcount", "left_count", "attrition_pct")
+        .orderBy(F.desc("attrition_pct"), F.asc_nulls_first(label_col))
+    )

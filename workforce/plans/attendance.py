@@ -13,3 +13,8 @@ def attendance_by_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.attendance_by_attrition(
         read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "attendance")
     )
+
+
+def attendance_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company-wide attendance per month of 2025."""
+    return ops.attendance_monthly_trend(read_table(spark, tables_dir, "attendance"))

@@ -87,3 +87,10 @@ def model_bi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     risk = score_attrition_risk(spark, tables_dir)
     personas = segment_employee_personas(spark, tables_dir)
     return bi_extract(emp, risk, personas)
+
+
+def segment_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attrition rate per k-means persona."""
+    from workforce.operators.attrition import attrition_by_segment
+
+    return attrition_by_segment(_employees(spark, tables_dir), segment_employee_personas(spark, tables_dir))

@@ -23,11 +23,19 @@ QUARANTINE = "quarantine"
 
 
 def _keep_one_per_key(df: DataFrame, table: str) -> DataFrame:
+    """Number the copies of each key (``_copy`` 1 is kept); NULL keys bypass the window.
+
+    Rows without a key are rejected anyway, and leaving them out of the window
+    keeps them from forming one oversized partition.
+    """
     key = PRIMARY_KEYS[table]
     order = [F.asc_nulls_last("LoadedAt")] if table == "attendance" else []
     # Copies are otherwise identical, so ordering by every column just makes the choice repeatable.
     order += [F.asc_nulls_first(c) for c in df.columns if c != key]
-    return df.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    keyed = df.filter(F.col(key).isNotNull()).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    )
+    return keyed.unionByName(df.filter(F.col(key).isNull()).withColumn("_copy", F.lit(1)))
 
 
 def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
