@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL run by DuckDB over the same Parquet files."""
+"""Compare Spark results with oracle SQL run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 

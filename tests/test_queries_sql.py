@@ -1,4 +1,4 @@
-"""Queries checked against reference SQL run by DuckDB over the same tables."""
+"""Queries checked against oracle SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql, ordered):
+def test_matches_oracle_sql(spark, folder, job, sql, ordered):
     d = sf_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql), ordered=ordered)
 
@@ -47,6 +47,6 @@ ADDED = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", ADDED, ids=[c[0].__name__ for c in ADDED])
-def test_added_queries_match_reference_sql(spark, folder, job, sql, ordered):
+def test_added_queries_match_oracle_sql(spark, folder, job, sql, ordered):
     d = sf_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql), ordered=ordered)

@@ -25,7 +25,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_oracle_sql(spark, folder, job, sql):
     d = sf_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql))
 

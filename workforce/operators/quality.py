@@ -1,7 +1,7 @@
-"""Integrity audit of the four HR tables: key, reference and domain violations.
+"""Integrity audit of the four HR tables: key, foreign-key and domain violations.
 
 The audit only reads.  Each table is scanned once for its own checks (one
-aggregate of conditional counts), and reference checks first reduce a fact
+aggregate of conditional counts), and foreign-key checks first reduce a fact
 table to one row per EmployeeID with a row count, so an employee holding a
 large share of the rows does not skew the join to employees.
 """

@@ -10,7 +10,7 @@ from workforce.sources.load import load_hr_tables as load_tables
 
 
 def audit_table_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key, reference and domain violations per table and check, without changing the tables."""
+    """Key, foreign-key and domain violations per table and check, without changing the tables."""
     return quality.audit_table_integrity(read_tables(spark, tables_dir, HR_TABLES))
 
 
