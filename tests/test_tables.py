@@ -127,3 +127,13 @@ def test_filtered_kpis_match_the_cube(spark):
         c = cube[(r["Department"], "Yes")]
         assert (r["headcount"], r["high_risk_count"], r["attrition_rate"]) == (
             c["headcount"], c["high_risk_count"], c["attrition_rate"])
+
+
+def test_weighted_company_row_uses_all_employees(spark):
+    rows = [(1, 30, "A", 100, 1, "No"), (2, 30, "B", 200, 3, "Yes"), (3, 30, "B", 200, 1, "No"),
+            (4, 30, "B", 200, 1, "No")]
+    emp = spark.createDataFrame(rows, "EmployeeID long, Age int, Department string, MonthlyIncome int, "
+                                      "TenureYears int, Attrition string")
+    out = {r["Department"]: r for r in report_ops.department_summary_with_total(emp, weighted=True).collect()}
+    assert out["Company-wide"]["Avg_Monthly_Income"] == 175.0 and out["Company-wide"]["Avg_Tenure_Years"] == 1.5
+    assert out["B"]["Headcount"] == 3 and out["Company-wide"]["Headcount"] == 4

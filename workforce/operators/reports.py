@@ -83,14 +83,18 @@ def department_summary(employees: DataFrame) -> DataFrame:
     )
 
 
-def department_summary_with_total(employees: DataFrame) -> DataFrame:
+def department_summary_with_total(employees: DataFrame, weighted: bool = False) -> DataFrame:
     """The department summary followed by a 'Company-wide' row, as the spreadsheet computes it.
 
     The company row sums headcount and leavers and recomputes the rate, but its
     income and tenure are plain means of the rounded department values, rounded
     again.  Department tenures are carried as whole tenths so the second
-    rounding is exact.
+    rounding is exact.  With ``weighted`` the company row is instead a rollup
+    over all employees with a department: income and tenure sums over total
+    headcount.
     """
+    if weighted:
+        return _weighted_summary(employees)
     depts = department_summary(employees)
     total = depts.agg(
         F.sum("Headcount").alias("Headcount"),
@@ -114,6 +118,29 @@ def department_summary_with_total(employees: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_summary(employees: DataFrame) -> DataFrame:
+    rolled = (
+        employees.filter(F.col("Department").isNotNull())
+        .rollup("Department")
+        .agg(
+            F.count(F.lit(1)).alias("Headcount"),
+            F.sum(indicator(is_yes("Attrition"))).cast("long").alias("Employees_Left"),
+            F.coalesce(F.sum(F.col("MonthlyIncome").cast("long")), F.lit(0)).alias("_income"),
+            F.coalesce(F.sum(F.col("TenureYears").cast("long")), F.lit(0)).alias("_tenure"),
+            F.grouping("Department").alias("_total"),
+        )
+    )
+    return rolled.select(
+        F.when(F.col("_total") == 1, F.lit(COMPANY_ROW)).otherwise(F.col("Department")).alias("Department"),
+        "Headcount",
+        "Employees_Left",
+        round_ratio("Employees_Left", "Headcount", 1, scale=100).alias("Attrition_Rate_Pct"),
+        round_ratio("_income", "Headcount", 0).alias("Avg_Monthly_Income"),
+        round_ratio("_tenure", "Headcount", 1).alias("Avg_Tenure_Years"),
+        "_total",
+    ).orderBy("_total", "Department").drop("_total")
+
+
 DEPARTMENT_SUMMARY_WORKBOOK_SQL = """
 WITH d AS (
   SELECT Department, COUNT(*) AS Headcount,
