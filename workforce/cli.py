@@ -66,9 +66,9 @@ def main(argv=None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 
-    from pyspark.sql import SparkSession
+    from workforce.session import build_session
 
-    spark = SparkSession.builder.appName(f"workforce-{args.job}").getOrCreate()
+    spark = build_session(f"workforce-{args.job}")
     result = registry[args.job](spark, args.tables)
     if args.out:
         if args.format == "csv":
