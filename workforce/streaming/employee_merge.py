@@ -4,9 +4,10 @@ The table is stored as Parquet partitioned by a hash bucket of EmployeeID, with
 each changeable column's applied version alongside.  A batch of feed rows
 touches only the buckets of the employees it names; those buckets are
 recomputed and replaced with dynamic partition overwrite, the rest of the table
-is left as it is.  Deleted employees stay as tombstone rows, hidden on read, so
-a later change for them is recognised and ignored.  After each batch the highest applied ChangeID is recorded,
-and a restart reads only feed rows above it.  Because every column carries the
+is left as it is.  Deleted employees stay as tombstone rows, hidden on read,
+so a later change for them is recognised and ignored.  After each batch the
+highest applied ChangeID is recorded, and a restart reads only feed rows above
+it.  Because every column carries the
 version it was set from, re-applying a batch after a crash changes nothing.
 """
 
@@ -40,12 +41,12 @@ class EmployeeTable:
         (with_versions(employees).withColumn("_deleted", F.lit(False))
          .withColumn(BUCKET, _bucket_of("EmployeeID", self.buckets))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_dir))
-        self._save_progress(None, 0)
+        self._save_progress(None, 0, mode="overwrite")
 
-    def _save_progress(self, last_change_id, ignored) -> None:
+    def _save_progress(self, last_change_id, ignored, mode: str = "append") -> None:
         self.spark.createDataFrame(
             [(last_change_id, ignored)], "last_change_id bigint, ignored_changes bigint"
-        ).coalesce(1).write.mode("append").parquet(self.progress_dir)
+        ).coalesce(1).write.mode(mode).parquet(self.progress_dir)
 
     def progress(self) -> tuple[int | None, int]:
         """(highest applied ChangeID, ignored changes so far)."""
