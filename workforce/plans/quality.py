@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.operators import changes, quality
+from workforce.operators import quality
 from workforce.sources import HR_TABLES, read_table, read_tables, shared_dir
 from workforce.sources.load import load_hr_tables as load_tables
+from workforce.streaming.employee_merge import EmployeeTable
 
 
 def audit_table_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +26,14 @@ def load_hr_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The employee table with the 2025 change feed applied."""
-    return changes.upsert_employee_changes(
-        read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "employee_updates")
-    )
+    """The employee table with the 2025 change feed merged in.
+
+    The snapshot is stored as a bucketed, versioned table in a fresh folder
+    under the shared checkpoint root and the feed is merged batch by batch
+    (only touched buckets are rewritten, progress is recorded per batch).
+    """
+    employees = read_table(spark, tables_dir, "employees")
+    table = EmployeeTable(spark, shared_dir(spark, "employee_table", unique=True))
+    table.initialize(employees)
+    table.apply_feed(read_table(spark, tables_dir, "employee_updates"))
+    return table.table().select(*employees.columns)

@@ -38,8 +38,10 @@ class EmployeeTable:
 
     def initialize(self, employees: DataFrame) -> None:
         """Write the snapshot as the starting table and reset progress."""
+        # Clustering by bucket first writes one file per bucket instead of one per bucket per task.
         (with_versions(employees).withColumn("_deleted", F.lit(False))
          .withColumn(BUCKET, _bucket_of("EmployeeID", self.buckets))
+         .repartition(BUCKET)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_dir))
         self._save_progress(None, 0, mode="overwrite")
 
@@ -71,23 +73,40 @@ class EmployeeTable:
         scope = current.join(touched, BUCKET, "left_semi")
         live = scope.filter(~F.col("_deleted")).select("EmployeeID")
         changes = latest_changes(batch.drop(BUCKET), live)
-        merged = merge_changes(scope.drop(BUCKET), changes, keep_tombstones=True).withColumn(
-            BUCKET, _bucket_of("EmployeeID", self.buckets)
+        merged = (
+            merge_changes(scope.drop(BUCKET), changes, keep_tombstones=True)
+            .withColumn(BUCKET, _bucket_of("EmployeeID", self.buckets))
+            .repartition(BUCKET)
         )
         # Materialise before overwriting the buckets it was read from.
         merged = merged.checkpoint(eager=True)
-        ignored = batch.join(live, "EmployeeID", "left_anti").select("ChangeID").distinct().count()
+        # The batch's highest ChangeID and its changes for unknown employees, in one pass.
+        known = live.withColumn("_known", F.lit(True))
+        stats = (
+            batch.join(known, "EmployeeID", "left")
+            .agg(
+                F.max("ChangeID").alias("last"),
+                F.count_distinct(F.when(F.col("_known").isNull(), F.col("ChangeID"))).alias("ignored"),
+            )
+            .first()
+        )
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.data_dir))
-        last = batch.agg(F.max("ChangeID")).first()[0]
         prev_last, prev_ignored = self.progress()
-        if last is not None:
-            self._save_progress(max(last, prev_last or last), prev_ignored + ignored)
+        if stats["last"] is not None:
+            self._save_progress(max(stats["last"], prev_last or stats["last"]), prev_ignored + stats["ignored"])
 
-    def apply_feed(self, updates: DataFrame, batch_size: int = 100_000) -> None:
-        """Merge every feed row above the recorded ChangeID, in ChangeID ranges of ``batch_size``."""
+    def apply_feed(self, updates: DataFrame, batch_size: int | None = None) -> None:
+        """Merge every feed row above the recorded ChangeID.
+
+        With ``batch_size`` the rows are merged in ChangeID ranges of that width,
+        in order, recording progress after each; without it, in one batch.
+        """
         last, _ = self.progress()
         pending = updates if last is None else updates.filter(F.col("ChangeID") > F.lit(last))
+        if batch_size is None:
+            self.merge(pending)
+            return
         bounds = pending.agg(F.min("ChangeID"), F.max("ChangeID")).first()
         if bounds[0] is None:
             return
