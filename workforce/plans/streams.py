@@ -31,6 +31,6 @@ def attrition_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_attendance_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance loaded window by window into a de-duplicated table."""
-    job = IncrementalAttendanceLoad(spark, shared_dir(spark, "attendance_load", unique=True), window_days=92)
+    job = IncrementalAttendanceLoad(spark, shared_dir(spark, "attendance_load", unique=True), window_days=183)
     job.run(read_table(spark, tables_dir, "attendance"))
     return job.table()
