@@ -68,9 +68,10 @@ class EmployeeTable:
         """Merge one batch of feed rows; only buckets holding its employees are rewritten."""
         current = self.spark.read.parquet(self.data_dir)
         batch = feed_batch.withColumn(BUCKET, _bucket_of("EmployeeID", self.buckets))
-        touched = batch.select(BUCKET).distinct()
-        # Only the touched buckets are read; the semi join becomes a partition filter at run time.
-        scope = current.join(touched, BUCKET, "left_semi")
+        # At most ``buckets`` ids, so reading them is bounded; as a literal list they
+        # become a partition filter and only the touched buckets are read.
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        scope = current.filter(F.col(BUCKET).isin(touched))
         live = scope.filter(~F.col("_deleted")).select("EmployeeID")
         changes = latest_changes(batch.drop(BUCKET), live)
         merged = (
