@@ -47,7 +47,7 @@ def test_rounding_of_empty_denominator_is_null(spark):
 
 
 def test_flags_ignore_case_and_white_space(spark):
-    # Flag spellings as HR exports deliver them.
+    # Made-up flag values for the test, with the stray case and spaces HR exports show.
     values = ["Yes", "yes", " YES ", "Yes\t", "No", " no", "NO ", None, "maybe"]
     rows = spark.createDataFrame([(v,) for v in values], "f string").select(
         "f", is_yes("f").alias("y"), is_no("f").alias("n"), normalized_yes_no("f").alias("norm")

@@ -31,6 +31,7 @@ def test_matches_oracle_sql(spark, folder, job, sql):
 
 
 def test_workbook_company_row_averages_department_means(spark):
+    # Made-up employees for the test.
     rows = [(1, 30, "A", 100, 1, "No"), (2, 30, "B", 200, 1, "Yes"), (3, 30, "B", 200, 1, "No"),
             (4, 30, "B", 200, 1, "No")]
     emp = spark.createDataFrame(rows, "EmployeeID long, Age int, Department string, MonthlyIncome int, "
@@ -64,6 +65,7 @@ def test_load_rejects_and_counts(spark, scratch):
     assert sorted(spark.read.parquet(f"{scratch}/attendance").collect()) == before
 
 
+# Employees and feed rows below are made up for the tests.
 def _employee(eid, dept="Sales", role="Sales Executive", income=100, attrition="No"):
     return (eid, 30, "Male", "Single", dept, role, "Bachelor's", dt.date(2020, 1, 1), 5, "Non-Travel", 5, income,
             1, 1, 3, 3, 3, "No", 3, 2, attrition)
@@ -118,6 +120,7 @@ def test_incremental_merge_matches_one_shot(spark, scratch):
 def test_filtered_kpis_match_the_cube(spark):
     from workforce.operators.dashboards import filtered_kpis, sliced_kpis
 
+    # Made-up extract rows for the test.
     rows = [(1, "Sales", "yes ", "No", 0.7, "A"), (2, "Sales", "No", "Yes", None, "A"), (3, "HR", "YES", "No", 0.2, "B")]
     extract = spark.createDataFrame(rows, "EmployeeID long, Department string, OverTime string, Attrition string, "
                                           "AttritionRiskScore double, SegmentLabel string")
@@ -130,6 +133,7 @@ def test_filtered_kpis_match_the_cube(spark):
 
 
 def test_weighted_company_row_uses_all_employees(spark):
+    # Made-up employees for the test.
     rows = [(1, 30, "A", 100, 1, "No"), (2, 30, "B", 200, 3, "Yes"), (3, 30, "B", 200, 1, "No"),
             (4, 30, "B", 200, 1, "No")]
     emp = spark.createDataFrame(rows, "EmployeeID long, Age int, Department string, MonthlyIncome int, "
