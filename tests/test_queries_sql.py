@@ -42,6 +42,7 @@ ADDED = [
     (catalogue.pay_against_role_base, catalogue_ops.PAY_AGAINST_ROLE_BASE_SQL, True),
     (catalogue.uncatalogued_roles, catalogue_ops.UNCATALOGUED_ROLES_SQL, False),
     (attendance.attendance_monthly_trend, att_ops.ATTENDANCE_MONTHLY_TREND_SQL, True),
+    (attendance.late_attendance_share, att_ops.LATE_ATTENDANCE_SHARE_SQL, True),
 ]
 
 

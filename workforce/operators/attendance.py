@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from workforce.functions import normalized_yes_no, round_ratio
+from workforce.functions.arrival import late_flag
 
 MEASURES = ("LeavesTaken", "LateMarks", "WFHDays")
 
@@ -94,3 +95,37 @@ SELECT Year, Month, COUNT(*) AS rows, COUNT(DISTINCT EmployeeID) AS employees,
        CAST((2 * 100 * SUM(WFHDays) + COUNT(WFHDays)) // (2 * COUNT(WFHDays)) AS DOUBLE) / 100 AS avg_wfh_days
 FROM a GROUP BY Year, Month ORDER BY Year, Month
 """
+
+
+def late_attendance_share(attendance: DataFrame, late_after_days: int = 45) -> DataFrame:
+    """Per (Year, Month): attendance rows, late rows and the late share as a fraction.
+
+    Repeated AttendanceIDs count once, the earliest ``LoadedAt`` deciding
+    lateness (a row is late when it arrives more than ``late_after_days`` days
+    after the month ends); rows with no year or a month outside 1..12 are left
+    out.  The earliest copy is a ``min_by`` per AttendanceID, a hash aggregate
+    with map-side partial aggregation.
+    """
+    valid = attendance.filter(F.col("Year").isNotNull() & F.col("Month").between(1, 12))
+    earliest = valid.groupBy("AttendanceID").agg(
+        F.min_by(F.struct("Year", "Month", "LoadedAt"), F.col("LoadedAt")).alias("r")
+    ).select("r.*")
+    return (
+        earliest.withColumn("_late", late_flag(late_after_days))
+        .groupBy("Year", "Month")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows"))
+        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+        .orderBy("Year", "Month")
+    )
+
+
+LATE_ATTENDANCE_SHARE_SQL = """
+WITH e AS (SELECT * FROM attendance WHERE Year IS NOT NULL AND Month BETWEEN 1 AND 12
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY AttendanceID ORDER BY LoadedAt) = 1),
+f AS (SELECT Year, Month,
+             epoch_us(LoadedAt) > (epoch(make_date(Year, Month, 1) + INTERVAL 1 MONTH) + 45 * 86400) * 1000000 AS late
+      FROM e)
+SELECT Year, Month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+       CAST(COUNT(*) FILTER (WHERE late) AS DOUBLE) / COUNT(*) AS late_share
+FROM f GROUP BY Year, Month ORDER BY Year, Month
+"""

@@ -18,3 +18,8 @@ def attendance_by_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attendance_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-wide attendance per month of 2025."""
     return ops.attendance_monthly_trend(read_table(spark, tables_dir, "attendance"))
+
+
+def late_attendance_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of attendance rows per month that arrived more than 45 days after the month ended."""
+    return ops.late_attendance_share(read_table(spark, tables_dir, "attendance"))

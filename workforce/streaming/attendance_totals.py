@@ -19,21 +19,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from workforce.functions.arrival import late_flag
 from workforce.sources.schemas import ATTENDANCE
 from workforce.sources.tables import stream_reader
 
-_DAY_MICROS = 86_400_000_000
 MEASURES = ("LeavesTaken", "LateMarks", "WFHDays")
 
 
-def late_flag(late_after_days: int = 45):
-    month, year = F.col("Month"), F.col("Year")
-    valid = year.isNotNull() & month.between(1, 12)
-    next_month = F.when(valid, F.add_months(F.make_date(year, month, F.lit(1)), 1))
-    deadline = (F.unix_date(next_month).cast("long") + late_after_days) * F.lit(_DAY_MICROS)
-    return F.when(valid, F.unix_micros(F.col("LoadedAt")) > deadline).otherwise(F.lit(True))
-
-
 def monthly_totals(earliest: DataFrame, late_after_days: int = 45) -> tuple[DataFrame, DataFrame]:
     """(totals, late rows) from one row per AttendanceID."""
     flagged = earliest.withColumn("_late", late_flag(late_after_days))
