@@ -70,17 +70,23 @@ def attendance_monthly_trend(attendance: DataFrame) -> DataFrame:
     unique_rows = valid.select("AttendanceID", "EmployeeID", "Year", "Month", *MEASURES).dropDuplicates(
         ["AttendanceID"]
     )
-    monthly = unique_rows.groupBy("Year", "Month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("EmployeeID").alias("employees"),
+    # One row per (month, employee) first, so counting employees needs no distinct-aggregate expansion.
+    per_employee = unique_rows.groupBy("Year", "Month", "EmployeeID").agg(
+        F.count(F.lit(1)).alias("_rows"),
         *[F.sum(m).alias(f"s_{m}") for m in MEASURES],
         *[F.count(m).alias(f"n_{m}") for m in MEASURES],
     )
+    monthly = per_employee.groupBy("Year", "Month").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("EmployeeID").alias("employees"),
+        *[F.sum(f"s_{m}").alias(f"s_{m}") for m in MEASURES],
+        *[F.sum(f"n_{m}").alias(f"n_{m}") for m in MEASURES],
+    )
     return monthly.select(
         "Year",
         "Month",
-        "rows",
-        "employees",
+        F.col("rows").cast("long"),
+        F.col("employees").cast("long"),
         round_ratio("s_LeavesTaken", "n_LeavesTaken", 2).alias("avg_leaves"),
         round_ratio("s_LateMarks", "n_LateMarks", 2).alias("avg_late_marks"),
         round_ratio("s_WFHDays", "n_WFHDays", 2).alias("avg_wfh_days"),

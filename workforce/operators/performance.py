@@ -75,12 +75,16 @@ def top_feedback_roles(employees: DataFrame, reviews: DataFrame, n: int = 10) ->
     distinct reviewed employees.  Reviews of unknown employees are dropped.
     """
     joined = distinct_reviews(reviews).join(employees.select("EmployeeID", "Department", "JobRole"), "EmployeeID")
+    # One row per (pair, employee) first, so headcount is a plain count rather than a distinct count.
+    per_employee = joined.groupBy("Department", "JobRole", "EmployeeID").agg(
+        F.sum("ManagerFeedbackScore").alias("_sum"), F.count("ManagerFeedbackScore").alias("_n")
+    )
     return (
-        joined.groupBy("Department", "JobRole")
+        per_employee.groupBy("Department", "JobRole")
         .agg(
-            F.sum("ManagerFeedbackScore").alias("_sum"),
-            F.count("ManagerFeedbackScore").alias("_n"),
-            F.count_distinct("EmployeeID").alias("headcount"),
+            F.sum("_sum").alias("_sum"),
+            F.sum("_n").alias("_n"),
+            F.count(F.lit(1)).alias("headcount"),
         )
         .select("Department", "JobRole", round_ratio("_sum", "_n", 2).alias("avg_feedback_score"), "headcount")
         .orderBy(F.desc_nulls_last("avg_feedback_score"), F.asc_nulls_first("Department"), F.asc_nulls_first("JobRole"))
