@@ -66,3 +66,12 @@ def test_model_outputs(spark, scratch):
     seg_paths = pipeline.write_segments(segmented, emp, os.path.join(scratch, "segments"))
     assert spark.read.option("header", True).csv(seg_paths["segments"]).count() == emp.count()
     assert spark.read.option("header", True).csv(seg_paths["profiles"]).count() == 4
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from workforce import cli
+
+    assert "attrition_by_department" in cli.jobs() and "score_attrition_risk" in cli.jobs()
+    assert cli.main(["list"]) == 0
+    assert "income_rank_quartile" in capsys.readouterr().out
+    assert cli.main(["run", "attrition_overall", "--tables", sf_dir("sf0.001"), "--show", "1"]) == 0

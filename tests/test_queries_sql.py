@@ -51,3 +51,27 @@ ADDED = [
 def test_added_queries_match_oracle_sql(spark, folder, job, sql, ordered):
     d = sf_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql), ordered=ordered)
+
+
+def test_salary_raises_against_brute_force(spark):
+    import pandas as pd
+
+    d = sf_dir("odd")
+    got = {r["Department"]: r for r in compensation.salary_raise_by_department(spark, d).collect()}
+    sal = duck(d, "SELECT DISTINCT * FROM salary_history WHERE EmployeeID IS NOT NULL AND EffectiveDate IS NOT NULL "
+                  "AND MonthlyIncome IS NOT NULL")
+    emp = duck(d, "SELECT EmployeeID, Department FROM employees")
+    sal = sal.sort_values(["EmployeeID", "EffectiveDate", "SalaryChangeID"])
+    sal["prev"] = sal.groupby("EmployeeID")["MonthlyIncome"].shift(1)
+    sal = sal[sal["prev"] > 0].copy()
+    sal["raise_pct"] = (sal["MonthlyIncome"] - sal["prev"]) * 100.0 / sal["prev"]
+    joined = sal.merge(emp, on="EmployeeID")
+    for dept, grp in joined.groupby("Department", dropna=False):
+        key = None if pd.isna(dept) else dept
+        row = got[key]
+        assert row["raises"] == len(grp)
+        assert abs(row["mean_raise_pct"] - grp["raise_pct"].mean()) < 1e-9
+        assert abs(row["cut_share"] - (grp["raise_pct"] < 0).mean()) < 1e-12
+        values = sorted(grp["raise_pct"])
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - row["approx_median_raise_pct"]) < 1e-12]
+        assert ranks and min(abs(r - 0.5 * len(values)) for r in ranks) <= 0.01 * len(values) + 1

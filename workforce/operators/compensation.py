@@ -249,3 +249,38 @@ def approx_compensation_quartiles(employees: DataFrame, by: str = "Department",
         )
         .orderBy(F.asc_nulls_first(by))
     )
+
+
+def salary_raise_by_department(employees: DataFrame, salary_history: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Raises between consecutive salary changes, per department of the employee snapshot.
+
+    Repeated SalaryChangeIDs count once; each employee's changes are ordered by
+    (EffectiveDate, SalaryChangeID) and each change after the first gives
+    raise_pct = 100 x (amount - previous) / previous (corrections give
+    negative raises; a previous amount of 0 or less gives none).  Per
+    department: raises, mean raise, approximate median raise (a bounded
+    sketch, so a large department never gathers its values in one task) and the
+    share of raises that are cuts.  Unknown employees are left out.
+    """
+    w = Window.partitionBy("EmployeeID").orderBy("EffectiveDate", "SalaryChangeID")
+    changes = (
+        salary_history.filter(
+            F.col("EmployeeID").isNotNull() & F.col("EffectiveDate").isNotNull() & F.col("MonthlyIncome").isNotNull()
+        )
+        .repartition("EmployeeID")
+        .dropDuplicates(["EmployeeID", "SalaryChangeID"])
+        .withColumn("_prev", F.lag("MonthlyIncome").over(w))
+        .filter(F.col("_prev") > 0)
+        .withColumn("raise_pct", (F.col("MonthlyIncome") - F.col("_prev")) * 100.0 / F.col("_prev"))
+    )
+    return (
+        changes.join(employees.select("EmployeeID", "Department"), "EmployeeID")
+        .groupBy("Department")
+        .agg(
+            F.count(F.lit(1)).alias("raises"),
+            F.avg("raise_pct").alias("mean_raise_pct"),
+            F.percentile_approx("raise_pct", 0.5, accuracy).alias("approx_median_raise_pct"),
+            (F.count_if(F.col("raise_pct") < 0) / F.count(F.lit(1))).alias("cut_share"),
+        )
+        .orderBy(F.asc_nulls_first("Department"))
+    )

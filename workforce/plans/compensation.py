@@ -41,3 +41,10 @@ def compensation_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_compensation_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate income quartiles per department in one pass."""
     return ops.approx_compensation_quartiles(read_table(spark, tables_dir, "employees"))
+
+
+def salary_raise_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raises between consecutive salary changes per department."""
+    return ops.salary_raise_by_department(
+        read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "salary_history")
+    )

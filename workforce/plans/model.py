@@ -94,3 +94,11 @@ def segment_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     from workforce.operators.attrition import attrition_by_segment
 
     return attrition_by_segment(_employees(spark, tables_dir), segment_employee_personas(spark, tables_dir))
+
+
+def model_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline dashboard figures on the model extract: attrition rate, mean forest risk score,
+    high-risk count and headcount."""
+    from workforce.operators.dashboards import dashboard_kpis
+
+    return dashboard_kpis(model_bi_extract(spark, tables_dir))
