@@ -168,3 +168,13 @@ def test_segment_attrition_counts_every_employee(spark):
     assert all(0 <= r["left_count"] <= r["headcount"] for r in rows)
     assert {r["SegmentLabel"] for r in rows} - {None} == {
         "Stable Core", "High Performer / Flight Risk", "Disengaged", "Early-Career Builder"}
+
+
+def test_model_dashboard_figures_are_consistent(spark):
+    d = sf_dir("sf0.001")
+    kpi = jobs.model_dashboard_kpis(spark, d).first()
+    cube = {r["slice_id"]: r for r in jobs.model_sliced_kpis(spark, d).filter("slice_id = 7").collect()}
+    total = cube[7]
+    assert kpi["headcount"] == total["headcount"] == jobs._employees(spark, d).count()
+    assert kpi["high_risk_count"] == total["high_risk_count"]
+    assert abs(kpi["attrition_rate"] - total["attrition_rate"]) < 1e-12

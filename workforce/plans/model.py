@@ -102,3 +102,11 @@ def model_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     from workforce.operators.dashboards import dashboard_kpis
 
     return dashboard_kpis(model_bi_extract(spark, tables_dir))
+
+
+def model_sliced_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard figures for every combination of department, overtime and k-means persona,
+    totals included, on the model extract."""
+    from workforce.operators.dashboards import sliced_kpis
+
+    return sliced_kpis(model_bi_extract(spark, tables_dir))
