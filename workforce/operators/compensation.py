@@ -114,7 +114,9 @@ def income_rank_quartile(employees: DataFrame, tiles: int = 4) -> DataFrame:
     tasks; the rank of a tie group is the position of its first row.
     """
     order = [F.desc_nulls_last("MonthlyIncome"), F.asc("EmployeeID")]
-    placed = with_position(employees, order, ["Department"], name="_pos", size_name="_size")
+    # The positions are materialised, so only the needed columns go in.
+    needed = employees.select("EmployeeID", "Department", "JobRole", "MonthlyIncome")
+    placed = with_position(needed, order, ["Department"], name="_pos", size_name="_size")
     first_of_tie = placed.groupBy("Department", "MonthlyIncome").agg(F.min("_pos").alias("_first")).select(
         F.col("Department").alias("_t_dept"), F.col("MonthlyIncome").alias("_t_income"), "_first"
     )

@@ -32,7 +32,8 @@ def with_position(
 
     ``order_by`` holds sort expressions (``F.desc_nulls_last("x")`` and the like)
     that end with a unique key.  With ``size_name`` the group's row count is
-    added too.
+    added too.  The rows are materialised, so pass only the columns needed
+    afterwards.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
