@@ -48,6 +48,7 @@ def fit_attrition_model(employees: DataFrame, seed: int = 42, test_fraction: flo
     parallelism = employees.sparkSession.sparkContext.defaultParallelism
     rows = (
         with_feature_vector(split.join(F.broadcast(weights), "label", "left"))
+        .select("EmployeeID", "label", "is_test", "weight", "features")
         .repartition(parallelism, "EmployeeID")
         .checkpoint(eager=True)
     )
