@@ -75,3 +75,16 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert cli.main(["list"]) == 0
     assert "income_rank_quartile" in capsys.readouterr().out
     assert cli.main(["run", "attrition_overall", "--tables", sf_dir("sf0.001"), "--show", "1"]) == 0
+
+
+def test_jobs_write_their_report_files(spark, scratch):
+    from workforce.plans import model
+
+    d = sf_dir("sf0.001")
+    risk = model.score_attrition_risk(spark, d, out_dir=os.path.join(scratch, "risk"))
+    back = spark.read.option("header", True).csv(os.path.join(scratch, "risk"))
+    assert back.count() == risk.count()
+    model.evaluate_attrition_model(spark, d, out_dir=os.path.join(scratch, "metrics"))
+    assert spark.read.text(os.path.join(scratch, "metrics", "model_metrics")).count() > 10
+    reports.department_summary_workbook(spark, d, out_dir=os.path.join(scratch, "book"))
+    assert _csv_files(os.path.join(scratch, "book", "summary"))

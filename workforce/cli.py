@@ -40,7 +40,7 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 params = fn.__code__.co_varnames[: fn.__code__.co_argcount]
-                if params == ("spark", "tables_dir"):
+                if params[:2] == ("spark", "tables_dir"):
                     found[name] = fn
     return found
 
@@ -55,6 +55,7 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    run.add_argument("--reports", help="folder for the report files of jobs that write them")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -69,7 +70,9 @@ def main(argv=None) -> int:
     from workforce.session import build_session
 
     spark = build_session(f"workforce-{args.job}")
-    result = registry[args.job](spark, args.tables)
+    job = registry[args.job]
+    takes_reports = "out_dir" in job.__code__.co_varnames[: job.__code__.co_argcount]
+    result = job(spark, args.tables, out_dir=args.reports) if takes_reports and args.reports else job(spark, args.tables)
     if args.out:
         if args.format == "csv":
             from workforce.sources.csv import as_csv_safe, write_table_csv

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workforce.ml import features, pipeline, segments, split
 from workforce.ml.forest import feature_importance as top_importances
-from workforce.sources import read_table
+from workforce.sources import read_table, shared_dir
 
 _FITTED: dict[tuple[int, str], pipeline.AttritionModel] = {}
 _PERSONAS: dict[tuple[int, str], DataFrame] = {}
@@ -50,14 +50,35 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.balanced_class_weights(stratified_split(spark, tables_dir))
 
 
-def score_attrition_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability of leaving and risk band for every current employee."""
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or shared_dir(spark, "reports", name, unique=True)
+
+
+def risk_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk table of current employees (no files written)."""
     return pipeline.score_current_employees(fitted_model(spark, tables_dir), _employees(spark, tables_dir))
 
 
-def evaluate_attrition_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out ROC-AUC and classification report of the attrition forest."""
-    return pipeline.evaluate(fitted_model(spark, tables_dir))
+def score_attrition_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of leaving and risk band for every current employee.
+
+    Also writes the risk table, highest score first, as CSV with a header to
+    ``out_dir`` (a fresh folder under the shared checkpoint root by default).
+    """
+    risk = risk_table(spark, tables_dir)
+    pipeline.write_risk_table(risk, _out(spark, out_dir, "risk_table"))
+    return risk
+
+
+def evaluate_attrition_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out ROC-AUC and classification report of the attrition forest.
+
+    Also writes the text report, the confusion matrix and the top-12
+    importances to ``out_dir``.
+    """
+    fitted = fitted_model(spark, tables_dir)
+    pipeline.write_model_report(fitted, _out(spark, out_dir, "model_report"))
+    return pipeline.evaluate(fitted)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,30 +91,38 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.standardize(_employees(spark, tables_dir))
 
 
-def segment_employee_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four k-means personas over all employees, named by the persona rule."""
+def personas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named k-means personas of all employees (no files written), fitted once per folder."""
     key = (id(spark), tables_dir)
     if key not in _PERSONAS:
         _PERSONAS[key] = pipeline.segment_employees(_employees(spark, tables_dir))
     return _PERSONAS[key]
 
 
+def segment_employee_personas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Four k-means personas over all employees, named by the persona rule.
+
+    Also writes the segment table and the segment profiles as CSV to ``out_dir``.
+    """
+    segmented = personas(spark, tables_dir)
+    pipeline.write_segments(segmented, _employees(spark, tables_dir), _out(spark, out_dir, "segments"))
+    return segmented
+
+
 def model_bi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard feed from the fitted models: one wide row per employee with the forest's
     risk score and band (current staff) and the k-means persona (all employees)."""
     from workforce.operators.dashboards import bi_extract
 
     emp = _employees(spark, tables_dir)
-    risk = score_attrition_risk(spark, tables_dir)
-    personas = segment_employee_personas(spark, tables_dir)
-    return bi_extract(emp, risk, personas)
+    return bi_extract(emp, risk_table(spark, tables_dir), personas(spark, tables_dir))
 
 
 def segment_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attrition rate per k-means persona."""
     from workforce.operators.attrition import attrition_by_segment
 
-    return attrition_by_segment(_employees(spark, tables_dir), segment_employee_personas(spark, tables_dir))
+    return attrition_by_segment(_employees(spark, tables_dir), personas(spark, tables_dir))
 
 
 def model_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.operators import headcount, reports
-from workforce.sources import HR_TABLES, read_table, read_tables
+from workforce.sources import HR_TABLES, read_table, read_tables, shared_dir
 from workforce.sources.csv import write_table_csv
 
 
@@ -16,8 +16,13 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dataset_summary(read_tables(spark, tables_dir, HR_TABLES))
 
 
-def department_summary_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Department summary sheet with the company-wide row."""
+def department_summary_workbook(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Department summary sheet with the company-wide row.
+
+    Also writes the sheet, the raw employee rows and the chart data as CSV to
+    ``out_dir`` (a fresh folder under the shared checkpoint root by default).
+    """
+    write_department_workbook(spark, tables_dir, out_dir or shared_dir(spark, "reports", "workbook", unique=True))
     return reports.department_summary_with_total(read_table(spark, tables_dir, "employees"))
 
 
