@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workforce.sources.schemas import ATTENDANCE
+from workforce.sources.tables import path_exists
 
 _DAY_MICROS = 86_400_000_000
 COLUMNS = tuple(ATTENDANCE.fieldNames())
@@ -41,20 +42,15 @@ class IncrementalAttendanceLoad:
         return F.floor(F.unix_micros(F.col("LoadedAt")) / F.lit(self.window_micros)).cast("long")
 
     def last_window(self) -> int | None:
-        try:
-            return self.spark.read.parquet(self.progress_dir).agg(F.max("window")).first()[0]
-        except Exception as exc:  # the progress log does not exist before the first batch
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        """The last window recorded as loaded, or None before the first one."""
+        if not path_exists(self.spark, self.progress_dir):
+            return None
+        return self.spark.read.parquet(self.progress_dir).agg(F.max("window")).first()[0]
 
     def _existing_ids(self, before_window: int) -> DataFrame | None:
-        try:
-            target = self.spark.read.parquet(self.table_dir)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self.table_dir):
+            return None
+        target = self.spark.read.parquet(self.table_dir)
         return target.filter(F.col("window") < before_window).select("AttendanceID")
 
     def _load_window(self, rows: DataFrame, window: int) -> None:
