@@ -141,3 +141,16 @@ def test_weighted_company_row_uses_all_employees(spark):
     out = {r["Department"]: r for r in report_ops.department_summary_with_total(emp, weighted=True).collect()}
     assert out["Company-wide"]["Avg_Monthly_Income"] == 175.0 and out["Company-wide"]["Avg_Tenure_Years"] == 1.5
     assert out["B"]["Headcount"] == 3 and out["Company-wide"]["Headcount"] == 4
+
+
+def test_check_parts_make_up_the_audit(spark):
+    from workforce.sources import HR_TABLES, read_tables
+
+    tables = read_tables(spark, sf_dir("odd"), HR_TABLES)
+    keys = {(r[0], r[1]): r[2] for r in quality_ops.check_primary_keys(tables).collect()}
+    refs = {(r[0], r[1]): r[2] for r in quality_ops.check_foreign_keys(tables).collect()}
+    doms = {(r[0], r[1]): r[2] for r in quality_ops.check_column_domains(tables).collect()}
+    audit = {(r[0], r[1]): r[2] for r in quality_ops.audit_table_integrity(tables).collect()}
+    assert {**keys, **refs, **doms} == audit
+    assert {c for _, c in keys} == {"null_key", "duplicate_key"} and {c for _, c in refs} == {"orphan_employee"}
+    assert keys[("performance_reviews", "duplicate_key")] > 0 and refs[("attendance", "orphan_employee")] > 0
