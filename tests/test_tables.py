@@ -154,3 +154,12 @@ def test_check_parts_make_up_the_audit(spark):
     assert {**keys, **refs, **doms} == audit
     assert {c for _, c in keys} == {"null_key", "duplicate_key"} and {c for _, c in refs} == {"orphan_employee"}
     assert keys[("performance_reviews", "duplicate_key")] > 0 and refs[("attendance", "orphan_employee")] > 0
+
+
+def test_published_tables_answer_sql(spark):
+    from workforce.sources.load import publish_tables
+
+    emp = read_table(spark, sf_dir("sf0.001"), "employees")
+    publish_tables({"employees": emp}, prefix="published_")
+    n = spark.sql("SELECT COUNT(*) AS n FROM published_employees").first()["n"]
+    assert n == emp.count()
