@@ -163,3 +163,20 @@ def test_published_tables_answer_sql(spark):
     publish_tables({"employees": emp}, prefix="published_")
     n = spark.sql("SELECT COUNT(*) AS n FROM published_employees").first()["n"]
     assert n == emp.count()
+
+
+def test_merge_across_batches_keeps_newest_and_deletions(spark, scratch):
+    emp = spark.createDataFrame([_employee(1), _employee(2)], EMPLOYEES)
+    table = EmployeeTable(spark, scratch, buckets=4)
+    table.initialize(emp)
+    table.merge(spark.createDataFrame(
+        [_change(10, 1, "update", 20, income=300), _change(11, 2, "delete", 5)], EMPLOYEE_UPDATES))
+    # A change that took effect earlier arrives later: it must not overwrite the newer income.
+    table.merge(spark.createDataFrame(
+        [_change(12, 1, "update", 3, income=150, dept="HR", role="HR Manager"), _change(13, 2, "update", 9, income=1)],
+        EMPLOYEE_UPDATES))
+    out = {r["EmployeeID"]: r for r in table.table().collect()}
+    assert set(out) == {1}
+    assert out[1]["MonthlyIncome"] == 300 and out[1]["Department"] == "HR"
+    last, ignored = table.progress()
+    assert last == 13 and ignored == 1
