@@ -58,7 +58,9 @@ def fit_attrition_model(employees: DataFrame, seed: int = 42, test_fraction: flo
 
 def score_current_employees(fitted: AttritionModel, employees: DataFrame) -> DataFrame:
     """Probability of leaving and risk band for every current employee, highest score first."""
-    current = employees.filter(is_no("Attrition")).select("EmployeeID", "Department", "JobRole", "MonthlyIncome")
+    current = employees.filter(F.col("Attrition").isNotNull() & is_no("Attrition")).select(
+        "EmployeeID", "Department", "JobRole", "MonthlyIncome"
+    )
     scored = predict_attrition(fitted.model, fitted.rows.select("EmployeeID", "features").join(current, "EmployeeID"))
     return scored.withColumn("RiskCategory", risk_band(F.col("AttritionRiskScore"))).select(*RISK_COLUMNS).orderBy(
         F.desc("AttritionRiskScore"), "EmployeeID"

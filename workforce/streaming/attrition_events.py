@@ -25,7 +25,9 @@ def utc_month(col: str, session_tz: str):
 
 
 def exit_events(feed: DataFrame, session_tz: str) -> DataFrame:
-    return feed.filter((F.lower(F.col("Operation")) == "update") & is_yes("Attrition")).select(
+    return feed.filter(
+        F.col("Attrition").isNotNull() & (F.lower(F.col("Operation")) == "update") & is_yes("Attrition")
+    ).select(
         "ChangeID", "EmployeeID", utc_month("ChangedAt", session_tz).alias("change_month")
     )
 
