@@ -135,13 +135,11 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
     unseen = counts.sum(0) < 2
     model.weights = np.where(unseen, 2.0, np.where(ratio > 1.5, ratio, 0.0))
     x, y = model.evidence(clean + toxic), np.repeat([0.0, 1.0], [len(clean), len(toxic)])
-    weight = np.where(y > 0, len(clean) / max(1, len(toxic)), 1.0)
-    w = np.array([1.0, -3.0])
-    for _ in range(50):
-        features = np.stack([x, np.ones_like(x)])
+    features, w = np.stack([x, np.ones_like(x)]), np.array([1.0, -3.0])
+    for _ in range(100):
         p = 1 / (1 + np.exp(-(w @ features)))
-        slope = features @ (weight * (p - y)) + 0.5 * w
-        w -= np.linalg.solve((features * (weight * p * (1 - p))) @ features.T + 0.5 * np.eye(2), slope)
+        step = np.linalg.solve((features * (p * (1 - p))) @ features.T + 0.1 * np.eye(2), features @ (p - y) + 0.1 * w)
+        w -= step / max(1.0, 2 * float(np.abs(step).max()))  # short steps, as the curve is flat far from its middle
     model.slope, model.offset = map(float, w)
     return model
 
