@@ -11,9 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table, shuffle_width
+from workforce.llm.corpus import NULL_ID, keyed_texts, read_corpus_table, shuffle_width
 from workforce.llm.line_index import LineIndex
 
 _KEYS_A_SHARD = 100_000
@@ -60,28 +60,28 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"_id": ids[lost], "key": rows["key"].to_numpy()[lost]})
 
 
-def _without_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts, dropped = [], []
-        for text, hashes, lost in zip(batch["_text"], batch["_hashes"], batch["_lost"]):
-            if lost is None or len(lost) == 0:
-                texts.append(text)
-                dropped.append(0)
-                continue
-            lost, lines = set(lost.tolist()) - {0}, text.split("\n")
-            kept = [line for line, key in zip(lines, hashes.tolist()) if key not in lost]
-            texts.append("\n".join(kept))
-            dropped.append(len(lines) - len(kept))
-        yield pd.DataFrame({"_id": batch["_id"], "_text": texts, "n_lines": batch["n_lines"], "n_dropped": dropped})
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_dropped", T.LongType())]))
+def _without_lines(texts: pd.Series, hashes: pd.Series, losses: pd.Series) -> pd.DataFrame:
+    kept_texts, dropped = [], []
+    for text, keys, lost in zip(texts, hashes, losses):
+        if lost is None or len(lost) == 0:
+            kept_texts.append(text)
+            dropped.append(0)
+            continue
+        lost, lines = set(lost.tolist()) - {0}, text.split("\n")
+        kept = [line for line, key in zip(lines, keys.tolist()) if key not in lost]
+        kept_texts.append("\n".join(kept))
+        dropped.append(len(lines) - len(kept))
+    return pd.DataFrame({"text": kept_texts, "n_dropped": dropped})
 
 
 def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
-    """Each document's text without the lines that other documents keep: ``doc_id, text, n_lines, n_dropped``.
+    """The documents, their texts without the lines that other documents keep, with ``n_lines`` and ``n_dropped``.
 
     Lines end at ``\\n``; a null or empty text has one empty line.  A key of at least ``min_length`` characters
     found in at least ``min_documents`` rows loses all its lines but those of the largest ``doc_id`` that holds it
     (a null id counts as the smallest).  Repeated rows count as documents of their own, and all rows of the
-    id that keeps a line keep it.  Columns other than ``doc_id`` and ``text`` are not read.
+    id that keeps a line keep it.  Other columns stay, but for those named ``n_lines`` and ``n_dropped``.
     """
     spark = docs.sparkSession
     texts = keyed_texts(docs)
@@ -109,15 +109,12 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     hits = ordered.mapInPandas(_probe, "_id long, key long")
 
     lost = hits.groupBy("_id").agg(F.collect_set("key").alias("_lost"))
-    numbered = texts.join(lost, "_id", "left").select(
-        "_id",
-        "_text",
-        F.size(F.split("_text", "\n", -1)).cast("long").alias("n_lines"),
-        F.when(F.col("_lost").isNotNull(), F.transform(_line_hashes(min_length), lambda x: F.coalesce(x["key"], F.lit(0)))).alias("_hashes"),
-        "_lost",
-    )
-    rest = numbered.mapInPandas(_without_lines, "_id long, _text string, n_lines long, n_dropped long")
-    return rest.select(public_id(), F.col("_text").alias("text"), "n_lines", "n_dropped")
+    own_id, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)), F.coalesce("text", F.lit(""))
+    joined = docs.drop("_id", "_text").withColumns({"_id": own_id, "_text": text}).join(lost, "_id", "left")
+    hashes = F.transform(_line_hashes(min_length), lambda x: F.coalesce(x["key"], F.lit(0)))
+    kept = joined.withColumn("_kept", _without_lines("_text", F.when(F.col("_lost").isNotNull(), hashes), "_lost"))
+    counted = {"text": F.col("_kept.text"), "n_lines": F.size(F.split("_text", "\n", -1)).cast("long"), "n_dropped": F.col("_kept.n_dropped")}
+    return kept.withColumns(counted).drop("_id", "_text", "_lost", "_kept")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,6 +103,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     return named.select(public_id(), F.col("n").alias("n_shingles"), public_id("component").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Of each group the document with the smallest ``doc_id``, with all its columns; rows of one id stay together."""
+    groups = group_near_duplicates(docs, percent).where("doc_id <=> component_id")
+    return docs.join(groups.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document of the table belongs to."""
     return group_near_duplicates(read_corpus_table(spark, tables_dir, "documents"))

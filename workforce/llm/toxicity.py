@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table
@@ -169,6 +170,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return keyed_texts(docs).mapInPandas(score, "_id long, score double").select(public_id(), "score")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = shared.value.scores([t or "" for t in batch.column("text").to_pylist()])
+            yield batch.filter(pa.array(scores < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learned_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model of the table's labels outside the held-out fifth."""
     docs, labels = (read_corpus_table(spark, tables_dir, t) for t in ("documents", "labels"))
