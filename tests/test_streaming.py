@@ -62,3 +62,33 @@ def test_incremental_load_matches_sql_for_any_batching(spark, scratch):
     bad = narrow.quarantine().filter(F.col("Month").between(1, 12) & F.col("Year").isNotNull()).count()
     assert bad == 0 and narrow.quarantine().count() > 0
     assert list(table.columns) == ATTENDANCE.fieldNames()
+
+
+def test_a_growing_table_loads_as_if_it_had_been_whole(spark, scratch):
+    source = read_table(spark, sf_dir("odd"), "attendance")
+    middle = source.agg(F.expr("percentile_approx(unix_micros(LoadedAt), 0.5)")).first()[0]
+    load = IncrementalAttendanceLoad(spark, scratch, window_days=90)
+    load.run(source.where(F.unix_micros("LoadedAt") < middle))
+    load.run(source)
+    assert_same_rows(load.table(), duck(sf_dir("odd"), attendance_load.INCREMENTAL_ATTENDANCE_LOAD_SQL))
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
+    source = spark.createDataFrame([], ATTENDANCE)
+    load = IncrementalAttendanceLoad(spark, os.path.join(scratch, "load"))
+    assert load.run(source) == 0 and load.table().count() == load.quarantine().count() == 0
+    source.write.parquet(os.path.join(scratch, "attendance.parquet"))
+    job = AttendanceMonthlyTotals(spark, os.path.join(scratch, "state"))
+    job.run(os.path.join(scratch, "attendance.parquet"))
+    assert job.totals().count() == 0
+
+
+def test_folder_tables_stream_by_path_and_by_uri(spark, scratch):
+    folder = os.path.join(scratch, "employee_updates.parquet")
+    read_table(spark, sf_dir("sf0.001"), "employee_updates").repartition(3).write.parquet(folder)
+    found = []
+    for k, path in enumerate((folder, f"file://{folder}")):
+        job = AttritionEventsStream(spark, os.path.join(scratch, f"state{k}"))
+        job.run(path)
+        found.append(job.events().count())
+    assert found[0] == found[1] > 0

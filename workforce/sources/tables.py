@@ -46,19 +46,33 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
-def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigger: int = 1):
+def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigger: int = 100):
     """A file stream of table ``name`` at ``path``: a folder of Parquet files, or one file in a shared folder.
 
     A single file is streamed through its folder with a file-name filter, so
     new files of other tables in that folder are never picked up.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not is_folder(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its own file system; one that doesn't exist yet counts as a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not fs.exists(hadoop_path) or bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def file_versions(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of the file, or of each file in the folder, at ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hadoop_path)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object stores), via Hadoop's API."""
     jvm = spark.sparkContext._jvm

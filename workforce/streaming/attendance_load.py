@@ -13,8 +13,9 @@ started or stopped).  For each window, in order:
 
 Because windows are processed in ``LoadedAt`` order, the first copy stored for
 an id is its earliest, and the result does not depend on window size or on
-where a stop and restart happen.  A window interrupted before its progress
-record is simply redone.
+where a stop and restart happen.  The last recorded window may still have been
+open when it was loaded, so every run begins by redoing it.  A window's rows are
+read by two bounds on ``LoadedAt``, so Parquet skips what lies outside.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from workforce.sources.schemas import ATTENDANCE
 from workforce.sources.tables import path_exists
@@ -48,9 +50,9 @@ class IncrementalAttendanceLoad:
         return self.spark.read.parquet(self.progress_dir).agg(F.max("window")).first()[0]
 
     def _existing_ids(self, before_window: int) -> DataFrame | None:
-        if not path_exists(self.spark, self.table_dir):
+        if self.last_window() is None:
             return None
-        target = self.spark.read.parquet(self.table_dir)
+        target = self._stored(self.table_dir)
         return target.filter(F.col("window") < before_window).select("AttendanceID")
 
     def _load_window(self, rows: DataFrame, window: int) -> None:
@@ -78,21 +80,33 @@ class IncrementalAttendanceLoad:
         ``max_windows`` stops early, as an interrupted run would.
         """
         done = self.last_window()
-        keyed = source.withColumn("_window", self._window_of())
-        pending = keyed if done is None else keyed.filter(F.col("_window") > F.lit(done))
+        pending = source if done is None else source.filter(F.col("LoadedAt") >= self._start_of(done))
         # One small row per window that has data: the batch schedule.
-        windows = [r[0] for r in pending.select("_window").distinct().orderBy("_window").collect()]
+        windows = [r[0] for r in pending.select(self._window_of().alias("w")).distinct().orderBy("w").collect()]
         if max_windows is not None:
             windows = windows[:max_windows]
         for w in windows:
-            self._load_window(pending.filter(F.col("_window") == F.lit(w)).drop("_window"), w)
+            self._load_window(source.filter(self._within(w)), w)
         return len(windows)
 
+    def _start_of(self, window: int):
+        return F.timestamp_micros(F.lit(window * self.window_micros))
+
+    def _within(self, window: int):
+        return (F.col("LoadedAt") >= self._start_of(window)) & (F.col("LoadedAt") < self._start_of(window + 1))
+
+    def _stored(self, folder: str) -> DataFrame:
+        """A stored table, without rows where nothing has been written yet."""
+        fields = StructType([*ATTENDANCE.fields, StructField("window", LongType())])
+        if not path_exists(self.spark, folder):
+            return self.spark.createDataFrame([], fields)
+        return self.spark.read.schema(fields).parquet(folder)
+
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_dir).select(*COLUMNS)
+        return self._stored(self.table_dir).select(*COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_dir).select(*COLUMNS)
+        return self._stored(self.quarantine_dir).select(*COLUMNS)
 
 
 INCREMENTAL_ATTENDANCE_LOAD_SQL = """

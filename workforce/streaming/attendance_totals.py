@@ -1,12 +1,11 @@
 """Attendance read as a stream and totalled per employee and month, late rows held apart.
 
-The stream keeps, per AttendanceID, the copy with the earliest ``LoadedAt``
-as Structured Streaming state (``min_by`` in a keyed aggregation), so a
-re-delivered row counts once and its earliest arrival decides whether it was
-late, whatever the file order or batching.  Each micro-batch's changed keys
-are written to a partition named by the batch id, replaced on replay, so the
-output is exactly-once together with the stream's checkpoint.  The totals and
-late-row tables are then built from the newest version of every key.
+Each micro-batch's rows are appended as they are to a partition named by the
+batch id, replaced on replay, so the stored log is exactly-once together with
+the stream's checkpoint and the stream needs no state.  The totals and late-row
+tables are built from the copy of each AttendanceID with the earliest
+``LoadedAt``, so a re-delivered row counts once and its earliest arrival decides
+whether it was late, whatever the file order or batching.
 
 A row is late when ``LoadedAt`` is more than ``late_after_days`` days after
 the first instant (UTC) of the month following its (Year, Month); rows with
@@ -17,11 +16,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workforce.functions.arrival import late_flag
 from workforce.sources.schemas import ATTENDANCE
-from workforce.sources.tables import stream_reader
+from workforce.sources.tables import path_exists, stream_reader
 
 MEASURES = ("LeavesTaken", "LateMarks", "WFHDays")
 
@@ -43,12 +42,12 @@ def monthly_totals(earliest: DataFrame, late_after_days: int = 45) -> tuple[Data
 class AttendanceMonthlyTotals:
     """Restartable streaming job over attendance files."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, late_after_days: int = 45, max_files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, state_dir: str, late_after_days: int = 45, max_files_per_trigger: int = 100):
         self.spark = spark
         self.state_dir = state_dir
         self.late_after_days = late_after_days
         self.max_files_per_trigger = max_files_per_trigger
-        self.earliest_dir = os.path.join(state_dir, "earliest")
+        self.log_dir = os.path.join(state_dir, "arrived_rows")
         self.totals_dir = os.path.join(state_dir, "totals")
         self.late_dir = os.path.join(state_dir, "late_rows")
         self.checkpoint_dir = os.path.join(state_dir, "checkpoint")
@@ -56,7 +55,7 @@ class AttendanceMonthlyTotals:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.earliest_dir))
+         .partitionBy("batch_id").parquet(self.log_dir))
 
     def run(self, source_path: str) -> None:
         """Process every file available at ``source_path`` and stop; a rerun resumes from the checkpoint.
@@ -64,12 +63,8 @@ class AttendanceMonthlyTotals:
         ``source_path`` is a folder of attendance files or a single attendance file.
         """
         stream = stream_reader(self.spark, "attendance", source_path, self.max_files_per_trigger)
-        row = F.struct(*[F.col(c) for c in ATTENDANCE.fieldNames() if c != "AttendanceID"])
-        earliest = stream.groupBy("AttendanceID").agg(F.min_by(row, F.col("LoadedAt")).alias("row")).select(
-            "AttendanceID", "row.*"
-        )
         query = (
-            earliest.writeStream.outputMode("update")
+            stream.writeStream
             .option("checkpointLocation", self.checkpoint_dir)
             .foreachBatch(self._write_batch)
             .trigger(availableNow=True)
@@ -79,9 +74,12 @@ class AttendanceMonthlyTotals:
         self.publish()
 
     def earliest(self) -> DataFrame:
-        versions = self.spark.read.parquet(self.earliest_dir)
-        newest = Window.partitionBy("AttendanceID").orderBy(F.desc("batch_id"))
-        return versions.withColumn("_v", F.row_number().over(newest)).filter("_v = 1").drop("_v", "batch_id")
+        """The earliest copy of every row that has arrived."""
+        if not path_exists(self.spark, self.log_dir):
+            return self.spark.createDataFrame([], ATTENDANCE)
+        arrived = self.spark.read.schema(ATTENDANCE).parquet(self.log_dir)
+        row = F.struct(*[F.col(c) for c in ATTENDANCE.fieldNames() if c != "AttendanceID"])
+        return arrived.groupBy("AttendanceID").agg(F.min_by(row, F.col("LoadedAt")).alias("row")).select("AttendanceID", "row.*")
 
     def publish(self) -> None:
         """Rewrite the totals table and the late-row table from the current earliest copies."""

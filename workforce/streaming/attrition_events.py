@@ -2,7 +2,7 @@
 
 Feed copies share a ChangeID and are identical, so streaming
 ``dropDuplicates`` on ChangeID keeps exactly one whichever copy arrives
-first.  Exit events ('update' rows whose Attrition reads 'Yes') go to a
+first; it follows the filter, so its state holds exits only.  Exit events ('update' rows whose Attrition reads 'Yes') go to a
 Parquet file sink, which together with the checkpoint records each batch
 once, so a restart neither loses nor repeats events.  The monthly counts are
 an aggregate over that event log, in the month each change took effect (UTC),
@@ -43,7 +43,7 @@ def monthly_exits(events: DataFrame) -> DataFrame:
 class AttritionEventsStream:
     """Restartable streaming job over change-feed files."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, max_files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, state_dir: str, max_files_per_trigger: int = 100):
         self.spark = spark
         self.events_dir = os.path.join(state_dir, "exit_events")
         self.checkpoint_dir = os.path.join(state_dir, "checkpoint")
@@ -51,11 +51,9 @@ class AttritionEventsStream:
 
     def run(self, source_path: str) -> None:
         tz = self.spark.conf.get("spark.sql.session.timeZone")
-        feed = stream_reader(self.spark, "employee_updates", source_path, self.max_files_per_trigger).dropDuplicates(
-            ["ChangeID"]
-        )
+        feed = stream_reader(self.spark, "employee_updates", source_path, self.max_files_per_trigger)
         query = (
-            exit_events(feed, tz).writeStream.format("parquet")
+            exit_events(feed, tz).dropDuplicates(["ChangeID"]).writeStream.format("parquet")
             .option("path", self.events_dir)
             .option("checkpointLocation", self.checkpoint_dir)
             .outputMode("append")
