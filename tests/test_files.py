@@ -57,7 +57,7 @@ def test_model_outputs(spark, scratch):
     assert high == risk.filter(F.col("RiskCategory") == "High").count()
     back = spark.read.option("header", True).option("inferSchema", True).csv(os.path.join(scratch, "risk"))
     assert back.count() == risk.count() and back.columns == list(pipeline.RISK_COLUMNS)
-    paths = pipeline.write_model_report(fitted, os.path.join(scratch, "report"))
+    paths = pipeline.write_model_report(fitted, pipeline.evaluate(fitted), os.path.join(scratch, "report"))
     text = spark.read.text(paths["report"]).collect()
     assert any("roc_auc" in r.value for r in text)
     assert spark.read.option("header", True).csv(paths["confusion_matrix"]).count() == 4

@@ -105,7 +105,7 @@ def test_forest_scores_and_held_out_quality(spark):
     metrics_rows = {(r["metric"], r["class"]): r["value"] for r in pipeline.evaluate(fitted).collect()}
     assert metrics_rows[("roc_auc", "all")] > 0.5
     assert all(0.0 <= v <= 1.0 for (m, _), v in metrics_rows.items() if m != "support")
-    test_rows = fitted.test_rows.count()
+    test_rows = fitted.held_out.count()
     assert metrics_rows[("support", "Stayed")] + metrics_rows[("support", "Left")] == test_rows
     imp = feature_importance(fitted.model, spark).collect()
     assert len(imp) == 12 and len({r["feature"] for r in imp}) == 12
@@ -178,3 +178,32 @@ def test_model_dashboard_figures_are_consistent(spark):
     assert kpi["headcount"] == total["headcount"] == jobs._employees(spark, d).count()
     assert kpi["high_risk_count"] == total["high_risk_count"]
     assert abs(kpi["attrition_rate"] - total["attrition_rate"]) < 1e-12
+
+
+def test_a_kept_model_scores_people_it_has_never_seen(spark, scratch):
+    emp = jobs._employees(spark, sf_dir("sf0.001"))
+    fitted = pipeline.fit_attrition_model(emp, num_trees=10)
+    fitted.save(scratch)
+    newer = emp.unionByName(emp.withColumns({"EmployeeID": F.col("EmployeeID") + 10**12, "JobRole": F.lit("A new role")}))
+    scores = pipeline.score_current_employees(pipeline.AttritionModel.load(spark, scratch), newer).collect()
+    assert len(scores) == 2 * emp.where(F.lower(F.trim("Attrition")) == "no").count()
+    before = {r.EmployeeID: r.AttritionRiskScore for r in pipeline.score_current_employees(fitted, emp).collect()}
+    assert all(abs(before[r.EmployeeID] - r.AttritionRiskScore) < 1e-12 for r in scores if r.EmployeeID in before)
+
+
+def test_fits_follow_the_table(spark, scratch):
+    emp = jobs._employees(spark, sf_dir("sf0.001"))
+    emp.limit(300).write.parquet(f"{scratch}/employees.parquet")
+    assert jobs.personas(spark, scratch).count() == 300
+    emp.limit(100).withColumn("EmployeeID", F.col("EmployeeID") + 10**12).write.mode("append").parquet(f"{scratch}/employees.parquet")
+    assert jobs.personas(spark, scratch).count() == 400
+
+
+def test_band_transitions_cover_people_current_in_both_snapshots(spark):
+    d = sf_dir("sf0.001")
+    moves = jobs.risk_band_transitions(spark, d)
+    later = jobs._later_employees(spark, d)
+    current = lambda df: df.where(F.lower(F.trim("Attrition")) == "no").select("EmployeeID")
+    assert moves.count() == current(later).join(current(jobs._employees(spark, d)), "EmployeeID").count() > 0
+    assert moves.where("score_before NOT BETWEEN 0 AND 1 OR score_after NOT BETWEEN 0 AND 1").count() == 0
+    assert jobs.score_later_snapshot(spark, d).count() == current(later).count()

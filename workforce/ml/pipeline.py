@@ -11,12 +11,12 @@ import os
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workforce.functions import is_no
 from workforce.functions.risk import risk_band
 from workforce.ml import metrics
-from workforce.ml.features import encode_categories, feature_table
+from workforce.ml.features import FEATURES, apply_codes, encode_categories, feature_table
 from workforce.ml.forest import feature_importance, predict_attrition, train_attrition_model, with_feature_vector
 from workforce.ml.segments import SEGMENT_FEATURES, employee_segments, kmeans_segments, label_personas, segment_profiles
 from workforce.ml.split import balanced_class_weights, stratified_split
@@ -27,20 +27,28 @@ RISK_COLUMNS = ("EmployeeID", "Department", "JobRole", "MonthlyIncome", "Attriti
 
 @dataclass
 class AttritionModel:
-    """A fitted forest with the coded, split and weighted rows it was fitted on."""
+    """A fitted forest with the category codes that it knows and its held-out rows, scored once."""
 
     model: RandomForestClassificationModel
-    rows: DataFrame
+    codes: DataFrame
+    held_out: DataFrame
 
-    @property
-    def test_rows(self) -> DataFrame:
-        return self.rows.filter(F.col("is_test"))
+    def save(self, path: str) -> None:
+        """Write the model, its codes and its scored held-out rows to folders below ``path``."""
+        self.model.write().overwrite().save(os.path.join(path, "forest"))
+        self.codes.write.mode("overwrite").parquet(os.path.join(path, "codes"))
+        self.held_out.write.mode("overwrite").parquet(os.path.join(path, "held_out"))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> AttritionModel:
+        read = lambda name: spark.read.parquet(os.path.join(path, name))
+        return AttritionModel(RandomForestClassificationModel.load(os.path.join(path, "forest")), read("codes"), read("held_out"))
 
 
 def fit_attrition_model(employees: DataFrame, seed: int = 42, test_fraction: float = 0.2, **forest_params) -> AttritionModel:
     """Code categories on all employees, split 80/20 by class, weight classes and fit the forest."""
-    feats = feature_table(employees, encode_categories(employees))
-    split = stratified_split(feats, test_fraction=test_fraction, seed=seed)
+    codes = encode_categories(employees).checkpoint()
+    split = stratified_split(feature_table(employees, codes), test_fraction=test_fraction, seed=seed)
     weights = balanced_class_weights(split).select("label", "weight")
     # Two classes at most, so the broadcast weight table is bounded.
     # Adaptive execution may pack a small table into one partition, which would train on one core;
@@ -53,23 +61,42 @@ def fit_attrition_model(employees: DataFrame, seed: int = 42, test_fraction: flo
         .checkpoint(eager=True)
     )
     model = train_attrition_model(rows.filter(~F.col("is_test")), seed=seed, **forest_params)
-    return AttritionModel(model=model, rows=rows)
+    held_out = predict_attrition(model, rows.filter("is_test")).select("label", "AttritionRiskScore")
+    return AttritionModel(model=model, codes=codes, held_out=held_out.checkpoint())
 
 
 def score_current_employees(fitted: AttritionModel, employees: DataFrame) -> DataFrame:
-    """Probability of leaving and risk band for every current employee, highest score first."""
-    current = employees.filter(F.col("Attrition").isNotNull() & is_no("Attrition")).select(
-        "EmployeeID", "Department", "JobRole", "MonthlyIncome"
-    )
-    scored = predict_attrition(fitted.model, fitted.rows.select("EmployeeID", "features").join(current, "EmployeeID"))
-    return scored.withColumn("RiskCategory", risk_band(F.col("AttritionRiskScore"))).select(*RISK_COLUMNS).orderBy(
-        F.desc("AttritionRiskScore"), "EmployeeID"
-    )
+    """Probability of leaving and risk band for every current employee, highest score first.
+
+    ``employees`` may be any snapshot: its categories are coded with the model's own codes, and a category
+    that the model has never seen counts as missing.  The scores are materialised, so that writing, counting and
+    reading them runs the forest once.
+    """
+    current = employees.filter(F.col("Attrition").isNotNull() & is_no("Attrition"))
+    kept = current.select("EmployeeID", F.struct("Department", "JobRole", "MonthlyIncome").alias("_as_given"), *FEATURES)
+    coded = with_feature_vector(apply_codes(kept, fitted.codes)).select("EmployeeID", "_as_given.*", "features")
+    scored = predict_attrition(fitted.model, coded).withColumn("RiskCategory", risk_band(F.col("AttritionRiskScore")))
+    return scored.select(*RISK_COLUMNS).checkpoint().orderBy(F.desc("AttritionRiskScore"), "EmployeeID")
 
 
 def held_out_predictions(fitted: AttritionModel, threshold: float = 0.5) -> DataFrame:
-    scored = predict_attrition(fitted.model, fitted.test_rows)
-    return scored.withColumn("predicted", (F.col("AttritionRiskScore") > threshold).cast("int"))
+    return fitted.held_out.withColumn("predicted", (F.col("AttritionRiskScore") > threshold).cast("int"))
+
+
+def band_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each employee scored in two snapshots moved between risk bands; other columns as in the later one."""
+    earlier = before.select(
+        "EmployeeID", F.col("AttritionRiskScore").alias("score_before"), F.col("RiskCategory").alias("band_before")
+    )
+    return after.join(earlier, "EmployeeID").select(
+        "EmployeeID",
+        "Department",
+        "JobRole",
+        "score_before",
+        "band_before",
+        F.col("AttritionRiskScore").alias("score_after"),
+        F.col("RiskCategory").alias("band_after"),
+    )
 
 
 def evaluate(fitted: AttritionModel, threshold: float = 0.5) -> DataFrame:
@@ -82,16 +109,16 @@ def evaluate(fitted: AttritionModel, threshold: float = 0.5) -> DataFrame:
     return auc.unionByName(report)
 
 
-def write_model_report(fitted: AttritionModel, out_dir: str, threshold: float = 0.5) -> dict[str, str]:
-    """Write the metrics text report, the confusion matrix and the top-12 importances."""
-    spark = fitted.rows.sparkSession
+def write_model_report(fitted: AttritionModel, report: DataFrame, out_dir: str, threshold: float = 0.5) -> dict[str, str]:
+    """Write the metrics ``report`` of :func:`evaluate` as text, the confusion matrix and the top-12 importances."""
+    spark = fitted.codes.sparkSession
     scored = held_out_predictions(fitted, threshold)
     paths = {
         "report": os.path.join(out_dir, "model_metrics"),
         "confusion_matrix": os.path.join(out_dir, "confusion_matrix"),
         "feature_importance": os.path.join(out_dir, "feature_importance"),
     }
-    lines = evaluate(fitted, threshold).select(
+    lines = report.select(
         F.format_string("%-10s %-13s %.3f", "metric", "class", "value").alias("value")
     )
     header = spark.createDataFrame([("Attrition model: random forest, held-out rows",)], "value string")

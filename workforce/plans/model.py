@@ -1,8 +1,8 @@
 """Model jobs: features, split, attrition risk scores, evaluation and personas.
 
-A fitted forest and the fitted personas are kept per (session, tables
-folder) for the life of the process, so the scoring, evaluation, importance
-and extract jobs share one fit of each.
+The scoring, evaluation, importance and extract jobs share one fitted forest and
+one set of personas of a tables folder.  Both are fitted again once the files of
+its employee table have changed.
 """
 
 from __future__ import annotations
@@ -11,10 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workforce.ml import features, pipeline, segments, split
 from workforce.ml.forest import feature_importance as top_importances
+from workforce.operators.changes import upsert_employee_changes
 from workforce.sources import read_table, shared_dir
+from workforce.sources.csv import write_table_csv
+from workforce.sources.tables import file_versions, table_path
 
-_FITTED: dict[tuple[int, str], pipeline.AttritionModel] = {}
-_PERSONAS: dict[tuple[int, str], DataFrame] = {}
+#: What was last fitted on a tables folder: (application, files of the employee table) and the fit.
+_FITTED: dict[tuple[str, str], tuple[tuple, object]] = {}
+
+
+def _fitted_once(spark: SparkSession, tables_dir: str, what: str, fit):
+    state = spark.sparkContext.applicationId, file_versions(spark, table_path(tables_dir, "employees"))
+    known = _FITTED.get((tables_dir, what))
+    if known is None or known[0] != state:
+        _FITTED[tables_dir, what] = known = state, fit(_employees(spark, tables_dir))
+    return known[1]
 
 
 def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,10 +33,7 @@ def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, tables_dir: str) -> pipeline.AttritionModel:
-    key = (id(spark), tables_dir)
-    if key not in _FITTED:
-        _FITTED[key] = pipeline.fit_attrition_model(_employees(spark, tables_dir))
-    return _FITTED[key]
+    return _fitted_once(spark, tables_dir, "forest", pipeline.fit_attrition_model)
 
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +85,37 @@ def evaluate_attrition_model(spark: SparkSession, tables_dir: str, out_dir: str
     importances to ``out_dir``.
     """
     fitted = fitted_model(spark, tables_dir)
-    pipeline.write_model_report(fitted, _out(spark, out_dir, "model_report"))
-    return pipeline.evaluate(fitted)
+    report = pipeline.evaluate(fitted).checkpoint()
+    pipeline.write_model_report(fitted, report, _out(spark, out_dir, "model_report"))
+    return report
+
+
+def _later_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee table with the change feed applied."""
+    return upsert_employee_changes(_employees(spark, tables_dir), read_table(spark, tables_dir, "employee_updates")).checkpoint()
+
+
+def score_later_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Risk scores after the change feed, by the model fitted before it.
+
+    The model and its category codes are saved to ``out_dir`` and scored from there, without refitting.
+    """
+    folder = _out(spark, out_dir, "attrition_model")
+    fitted_model(spark, tables_dir).save(folder)
+    return pipeline.score_current_employees(pipeline.AttritionModel.load(spark, folder), _later_employees(spark, tables_dir))
+
+
+def risk_band_transitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How current employees move between risk bands when the model is refitted after the change feed.
+
+    Also writes the number of employees for each pair of bands as CSV to ``out_dir``.
+    """
+    later = _later_employees(spark, tables_dir)
+    after = pipeline.score_current_employees(pipeline.fit_attrition_model(later), later)
+    moves = pipeline.band_transitions(risk_table(spark, tables_dir), after).checkpoint()
+    counts = moves.groupBy("band_before", "band_after").count()
+    write_table_csv(counts, _out(spark, out_dir, "risk_band_transitions"), order_by=["band_before", "band_after"], single_file=True)
+    return moves
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,10 +130,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The named k-means personas of all employees (no files written), fitted once per folder."""
-    key = (id(spark), tables_dir)
-    if key not in _PERSONAS:
-        _PERSONAS[key] = pipeline.segment_employees(_employees(spark, tables_dir))
-    return _PERSONAS[key]
+    return _fitted_once(spark, tables_dir, "personas", pipeline.segment_employees)
 
 
 def segment_employee_personas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
