@@ -23,7 +23,6 @@ CASES = [
     (headcount.cumulative_hires, head_ops.CUMULATIVE_HIRES_SQL, True),
     (headcount.headcount_share, head_ops.HEADCOUNT_SHARE_SQL, False),
     (risk.overworked_employees, risk_ops.OVERWORKED_EMPLOYEES_SQL, False),
-    (risk.rule_based_risk, risk_ops.RULE_BASED_RISK_SQL, False),
     (performance.rating_below_own_average, perf_ops.RATING_BELOW_OWN_AVERAGE_SQL, False),
     (performance.top_feedback_roles, perf_ops.TOP_FEEDBACK_ROLES_SQL, True),
     (performance.largest_rating_drops, perf_ops.LARGEST_RATING_DROPS_SQL, True),
@@ -75,3 +74,20 @@ def test_salary_raises_against_brute_force(spark):
         values = sorted(grp["raise_pct"])
         ranks = [i + 1 for i, v in enumerate(values) if abs(v - row["approx_median_raise_pct"]) < 1e-12]
         assert ranks and min(abs(r - 0.5 * len(values)) for r in ranks) <= 0.01 * len(values) + 1
+
+
+def test_rule_based_risk_points_and_categories(spark):
+    # (OverTime, WorkLifeBalance, JobSatisfaction, YearsSinceLastPromotion, DistanceFromHomeKM, Attrition)
+    rows = [
+        (1, None, None, None, None, None, "No"),
+        (2, " yes", 1, 0, 4, 26, " NO "),
+        (3, "Yes", 1, 2, 4, 25, "No"),
+        (4, "No", 1, 3, 4, 25, "no"),
+        (5, "No", 2, 2, 3, 25, "No"),
+        (6, "Yes", 1, 1, 9, 99, "Yes"),
+        (7, "Yes", 1, 1, 9, 99, None),
+    ]
+    names = "EmployeeID long, OverTime string, WorkLifeBalance int, JobSatisfaction int, YearsSinceLastPromotion int, DistanceFromHomeKM int, Attrition string"
+    people = spark.createDataFrame(rows, names).selectExpr("*", "'D' AS Department", "'R' AS JobRole", "1 AS MonthlyIncome")
+    found = [(r.EmployeeID, r.risk_score, r.risk_category) for r in risk_ops.rule_based_risk(people).collect()]
+    assert found == [(2, 5, "High Risk"), (3, 4, "High Risk"), (4, 2, "Medium Risk"), (5, 1, "Low Risk"), (1, 0, "Low Risk")]
