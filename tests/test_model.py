@@ -44,8 +44,7 @@ def test_largest_remainder_quota(spark):
 
 
 def test_balanced_weights_example(spark):
-    df = spark.createDataFrame([(i, 0, False) for i in range(8)] + [(8, 1, False), (9, 1, False)],
-                               "EmployeeID long, label int, is_test boolean")
+    df = spark.createDataFrame([(0, 10, 2), (1, 3, 1), (2, 1, 1)], "label int, size long, test_rows long")
     w = {r["label"]: r["weight"] for r in split.balanced_class_weights(df).collect()}
     assert w == {0: 0.625, 1: 2.5}
 

@@ -1,6 +1,7 @@
 """Integrity audit, report datasets, validated load and change-feed merge."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from workforce.operators import changes as change_ops
 from workforce.operators import quality as quality_ops
 from workforce.operators import reports as report_ops
 from workforce.plans import quality, reports
-from workforce.sources import read_table
+from workforce.sources import HR_TABLES, SCHEMAS, read_table
+from workforce.sources.exports import load_csv_exports, read_export, write_export
 from workforce.sources.load import load_hr_tables
 from workforce.sources.schemas import EMPLOYEES, EMPLOYEE_UPDATES
 from workforce.streaming.employee_merge import EmployeeTable
@@ -105,7 +107,7 @@ def test_incremental_merge_matches_one_shot(spark, scratch):
     emp = read_table(spark, d, "employees")
     feed = read_table(spark, d, "employee_updates")
     expected = sorted(change_ops.upsert_employee_changes(emp, feed).collect())
-    table = EmployeeTable(spark, scratch, buckets=8)
+    table = EmployeeTable(spark, scratch)
     table.initialize(emp)
     bounds = feed.agg(F.min("ChangeID"), F.max("ChangeID")).first()
     table.apply_feed(feed, batch_size=(bounds[1] - bounds[0]) // 3 + 1)
@@ -167,7 +169,7 @@ def test_published_tables_answer_sql(spark):
 
 def test_merge_across_batches_keeps_newest_and_deletions(spark, scratch):
     emp = spark.createDataFrame([_employee(1), _employee(2)], EMPLOYEES)
-    table = EmployeeTable(spark, scratch, buckets=4)
+    table = EmployeeTable(spark, scratch)
     table.initialize(emp)
     table.merge(spark.createDataFrame(
         [_change(10, 1, "update", 20, income=300), _change(11, 2, "delete", 5)], EMPLOYEE_UPDATES))
@@ -179,4 +181,62 @@ def test_merge_across_batches_keeps_newest_and_deletions(spark, scratch):
     assert set(out) == {1}
     assert out[1]["MonthlyIncome"] == 300 and out[1]["Department"] == "HR"
     last, ignored = table.progress()
-    assert last == 13 and ignored == 1
+    # Employee 2 was deleted, not unknown.
+    assert last == 13 and ignored == 0
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_a_merge_leaves_other_files_alone_and_counts_alike_however_cut(spark, scratch):
+    d = sf_dir("sf0.001")
+    emp, feed = read_table(spark, d, "employees"), read_table(spark, d, "employee_updates")
+    whole, cut = EmployeeTable(spark, f"{scratch}/whole"), EmployeeTable(spark, f"{scratch}/cut")
+    for table in (whole, cut):
+        table.initialize(emp)
+    before = _files(whole.data_dir)
+    whole.apply_feed(feed)
+    after = _files(whole.data_dir)
+    assert before.items() <= after.items() and len(after) > len(before)
+    bounds = feed.agg(F.min("ChangeID"), F.max("ChangeID")).first()
+    cut.apply_feed(feed, batch_size=(bounds[1] - bounds[0]) // 3 + 1)
+    assert cut.progress() == whole.progress() and sorted(cut.table().collect()) == sorted(whole.table().collect())
+    assert whole.progress()[1] == change_ops.ignored_changes(feed, emp).first()[0]
+    assert sorted(cut.compact(f"{scratch}/compact").table().collect()) == sorted(whole.table().collect())
+
+
+def test_load_keeps_the_copy_that_can_be_loaded(spark, scratch):
+    # Made-up copies of one employee, one of them without an age, and a salary with a decimal part.
+    people = spark.createDataFrame([(1, None, *_employee(1)[2:]), _employee(1), _employee(2)], EMPLOYEES)
+    tables = {t: read_table(spark, sf_dir("sf0.001"), t).limit(0) for t in HR_TABLES} | {"employees": people}
+    tables["salary_history"] = spark.createDataFrame([(5, 99, None, 10.5, "Hike"), (6, 1, None, 10.5, "Hike")], SCHEMAS["salary_history"])
+    counts = {r.table_name: (r.rows_loaded, r.rows_quarantined) for r in load_hr_tables(spark, tables, scratch).collect()}
+    assert counts == {"employees": (2, 1), "salary_history": (1, 1), "attendance": (0, 0), "performance_reviews": (0, 0)}
+    assert spark.read.parquet(f"{scratch}/employees").where("Age IS NULL").count() == 0
+    assert spark.read.parquet(f"{scratch}/salary_history").first()["MonthlyIncome"] == 11
+    assert "10.5" in spark.read.parquet(f"{scratch}/quarantine").where("table_name = 'salary_history'").first()["record"]
+
+
+def test_exports_arrive_unchanged_and_unfit_records_whole(spark, scratch):
+    d = sf_dir("odd")
+    # Made-up texts that CSV has to quote.
+    strange = [(k, *_employee(k, role=r)[1:]) for k, r in enumerate(["a,b", ' "x" ', "two\nlines", "", None, "\u00e9 "], 900)]
+    tables = {t: read_table(spark, d, t) for t in HR_TABLES}
+    tables["employees"] = tables["employees"].unionByName(spark.createDataFrame(strange, EMPLOYEES))
+    exports = {t: f"{scratch}/csv/{t}" for t in HR_TABLES}
+    for t, df in tables.items():
+        write_export(df, exports[t])
+    report = {(r.table_name, r.column_name): r for r in load_csv_exports(spark, exports, f"{scratch}/tables").collect()}
+    for t, df in tables.items():
+        loaded = spark.read.parquet(f"{scratch}/tables/{t}")
+        if t != "salary_history":
+            assert loaded.exceptAll(df).count() == df.exceptAll(loaded).count() == 0, t
+        assert report[t, df.columns[1]].rows_loaded == df.count() == loaded.count()
+    role = report["employees", "JobRole"]
+    assert role.distinct_values == tables["employees"].agg(F.count_distinct("JobRole")).first()[0]
+    assert spark.read.parquet(f"{scratch}/tables/quarantine").count() == 0
+    spark.createDataFrame([("1", "x", "2025")], "ReviewID string, EmployeeID string, ReviewYear string").selectExpr(
+        "*", "'3' AS PerformanceRating", "'90' AS GoalsMetPercent", "'5' AS ManagerFeedbackScore").write.option("header", True).csv(f"{scratch}/bad")
+    fit, unfit = read_export(spark, "performance_reviews", f"{scratch}/bad")
+    assert fit.count() == 0 and '"EmployeeID":"x"' in unfit.first()["record"]

@@ -1,9 +1,8 @@
 """Exact rounding of ratios of whole numbers.
 
 Rounding a double such as ``23 / 160 * 100`` can land on the wrong side of a
-half, so rates and means are rounded from the exact fraction with 64-bit
-integer arithmetic and only the final, already rounded value becomes a double.
-ANSI mode turns a 64-bit overflow into an error rather than a wrong answer.
+half, so rates and means are rounded from the exact fraction in whole numbers of
+up to 38 digits, and only the final, already rounded value becomes a double.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ def round_ratio(num: Column | str, den: Column | str, places: int, scale: int =
     be whole numbers; ``den`` is a count, so it is non-negative.
     """
     factor = scale * 10**places
-    n = _as_col(num).cast("long") * F.lit(factor)
-    d = F.nullif(_as_col(den).cast("long"), F.lit(0))
+    n = _as_col(num).cast("decimal(38,0)") * F.lit(factor)
+    d = F.nullif(_as_col(den).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
     q = _idiv(F.abs(n) * 2 + d, d * 2)
     signed = F.when(n < 0, -q).otherwise(q)
     return (signed / F.lit(10**places)).cast("double")
@@ -41,8 +40,8 @@ def round_ratio_half_even(num: Column | str, den: Column | str, places: int, sca
     fraction.  NULL when ``den`` is 0 or NULL, or ``num`` is NULL.
     """
     factor = scale * 10**places
-    n = _as_col(num).cast("long") * F.lit(factor)
-    d = F.nullif(_as_col(den).cast("long"), F.lit(0))
+    n = _as_col(num).cast("decimal(38,0)") * F.lit(factor)
+    d = F.nullif(_as_col(den).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
     a = F.abs(n)
     q = _idiv(a, d)
     twice_rem = (a - q * d) * 2

@@ -21,13 +21,15 @@ def roc_auc(scored: DataFrame, score_col: str = "score", label_col: str = "label
         F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) != 1).alias("_neg")
     )
     ranked = running_total(per_score, [F.asc(score_col)], ["_neg"], prefix="_below_")
+    # Pairs of a positive and a negative soon exceed 64 bits.
+    pos = F.col("_pos").cast("decimal(18,0)")
     totals = ranked.agg(
-        F.sum(F.col("_pos") * (F.col("_below__neg") * 2 + F.col("_neg"))).alias("_twice_wins"),
+        F.sum(pos * (F.col("_below__neg") * 2 + F.col("_neg"))).alias("_twice_wins"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_n"),
     )
     return totals.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_twice_wins") / (F.col("_p") * F.col("_n") * 2.0))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_twice_wins").cast("double") / (F.col("_p").cast("double") * F.col("_n") * 2.0))
         .cast("double")
         .alias("auc")
     )

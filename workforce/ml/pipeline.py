@@ -19,7 +19,7 @@ from workforce.ml import metrics
 from workforce.ml.features import FEATURES, apply_codes, encode_categories, feature_table
 from workforce.ml.forest import feature_importance, predict_attrition, train_attrition_model, with_feature_vector
 from workforce.ml.segments import SEGMENT_FEATURES, employee_segments, kmeans_segments, label_personas, segment_profiles
-from workforce.ml.split import balanced_class_weights, stratified_split
+from workforce.ml.split import balanced_class_weights, class_quotas, stratified_split
 from workforce.sources.csv import write_table_csv
 
 RISK_COLUMNS = ("EmployeeID", "Department", "JobRole", "MonthlyIncome", "AttritionRiskScore", "RiskCategory")
@@ -48,8 +48,9 @@ class AttritionModel:
 def fit_attrition_model(employees: DataFrame, seed: int = 42, test_fraction: float = 0.2, **forest_params) -> AttritionModel:
     """Code categories on all employees, split 80/20 by class, weight classes and fit the forest."""
     codes = encode_categories(employees).checkpoint()
-    split = stratified_split(feature_table(employees, codes), test_fraction=test_fraction, seed=seed)
-    weights = balanced_class_weights(split).select("label", "weight")
+    table = feature_table(employees, codes)
+    split = stratified_split(table, test_fraction=test_fraction, seed=seed)
+    weights = balanced_class_weights(class_quotas(table, test_fraction=test_fraction)).select("label", "weight")
     # Two classes at most, so the broadcast weight table is bounded.
     # Adaptive execution may pack a small table into one partition, which would train on one core;
     # spreading the rows over the cluster's parallelism keeps every core busy.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from workforce.functions import round_ratio
+from workforce.operators.joins import small_side
 from workforce.operators.ordering import ntile_of, with_position
 
 
@@ -41,8 +42,8 @@ def above_department_income(employees: DataFrame) -> DataFrame:
     """Employees paid strictly more than their department's exact mean income.
 
     The comparison is ``income x n > total`` in whole numbers, so the mean is
-    never rounded.  The per-department totals are one row per department and
-    are joined back (Spark broadcasts them when their measured size allows).
+    never rounded.  The per-department totals are counted and broadcast while
+    they are few, so the employees are not shuffled by department.
     """
     known = employees.filter(F.col("Department").isNotNull())
     totals = known.groupBy("Department").agg(
@@ -50,7 +51,7 @@ def above_department_income(employees: DataFrame) -> DataFrame:
     )
     return (
         known.filter(F.col("MonthlyIncome").isNotNull())
-        .join(totals, "Department")
+        .join(small_side(totals), "Department")
         .filter(F.col("MonthlyIncome").cast("decimal(38,0)") * F.col("_n") > F.col("_total"))
         .select("EmployeeID", "Department", "MonthlyIncome")
         .orderBy("Department", F.desc("MonthlyIncome"), "EmployeeID")
@@ -170,17 +171,18 @@ WHERE rn <= 3
 def compensation_distribution(employees: DataFrame, by: str = "Department") -> DataFrame:
     """Box-plot statistics of monthly income per group.
 
-    Quartiles interpolate linearly at position 1 + p(n - 1).  Spark's exact
-    ``percentile`` keeps a count per distinct income, combined map-side, so its
-    memory follows the number of distinct incomes rather than rows.  Whiskers
+    Everything is computed from the number of employees per group and distinct
+    income, which is far smaller than the table.  Quartiles interpolate linearly
+    at position 1 + p(n - 1).  Whiskers
     are the extreme incomes inside the 1.5 IQR fences; outliers lie outside.
     """
-    incomes = employees.filter(F.col("MonthlyIncome").isNotNull()).select(by, "MonthlyIncome")
+    incomes = employees.filter(F.col("MonthlyIncome").isNotNull()).groupBy(by, "MonthlyIncome").agg(F.count(F.lit(1)).alias("_k"))
+    incomes = incomes.checkpoint()
     stats = incomes.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("_k").alias("n"),
         F.min("MonthlyIncome").alias("min_income"),
         F.max("MonthlyIncome").alias("max_income"),
-        F.percentile(F.col("MonthlyIncome"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        F.percentile(F.col("MonthlyIncome"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_k")).alias("_q"),
     )
     stats = stats.select(
         by,
@@ -199,7 +201,7 @@ def compensation_distribution(employees: DataFrame, by: str = "Department") -> D
         .agg(
             F.min(F.when(F.col("MonthlyIncome") >= F.col("_lo"), F.col("MonthlyIncome"))).alias("lower_whisker"),
             F.max(F.when(F.col("MonthlyIncome") <= F.col("_hi"), F.col("MonthlyIncome"))).alias("upper_whisker"),
-            F.count_if((F.col("MonthlyIncome") < F.col("_lo")) | (F.col("MonthlyIncome") > F.col("_hi"))).alias(
+            F.sum(F.when((F.col("MonthlyIncome") < F.col("_lo")) | (F.col("MonthlyIncome") > F.col("_hi")), F.col("_k")).otherwise(0)).alias(
                 "outliers"
             ),
         )

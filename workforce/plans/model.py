@@ -55,7 +55,8 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced class weights over the training rows of the split."""
-    return split.balanced_class_weights(stratified_split(spark, tables_dir))
+    labels = _employees(spark, tables_dir).select(features.leaving_label().alias("label"))
+    return split.balanced_class_weights(split.class_quotas(labels))
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -28,9 +28,8 @@ def load_hr_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The employee table with the 2025 change feed merged in.
 
-    The snapshot is stored as a bucketed, versioned table in a fresh folder
-    under the shared checkpoint root and the feed is merged batch by batch
-    (only touched buckets are rewritten, progress is recorded per batch).
+    The snapshot is stored as a versioned table in a fresh folder under the shared
+    checkpoint root, and merging the feed adds the rows that it changes.
     """
     employees = read_table(spark, tables_dir, "employees")
     table = EmployeeTable(spark, shared_dir(spark, "employee_table", unique=True))

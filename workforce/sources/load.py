@@ -30,6 +30,8 @@ def _keep_one_per_key(df: DataFrame, table: str) -> DataFrame:
     """
     key = PRIMARY_KEYS[table]
     order = [F.asc_nulls_last("LoadedAt")] if table == "attendance" else []
+    # A copy without an age would be rejected, so one that has it goes first.
+    order += [F.col("Age").isNull()] if table == "employees" else []
     # Copies are otherwise identical, so ordering by every column just makes the choice repeatable.
     order += [F.asc_nulls_first(c) for c in df.columns if c != key]
     keyed = df.filter(F.col(key).isNotNull()).withColumn(
@@ -53,8 +55,6 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for table in FACT_TABLES:
         key = PRIMARY_KEYS[table]
         df = tables[table]
-        if table == "salary_history":
-            df = df.withColumn("MonthlyIncome", F.round(F.col("MonthlyIncome")).cast("int"))
         df = _keep_one_per_key(df, table)
         # Orphan ids are found on distinct ids (a hot employee collapses map-side), so the
         # rows meet only the small orphan set, which adaptive execution can broadcast.
@@ -85,6 +85,11 @@ def publish_tables(tables: dict[str, DataFrame], database: str | None = None, pr
             df.write.mode("overwrite").saveAsTable(f"{database}.{prefix}{name}")
 
 
+def _as_loaded(df: DataFrame, table: str) -> DataFrame:
+    """Salary amounts become whole numbers, rounded half away from zero; the quarantine keeps them as read."""
+    return df.withColumn("MonthlyIncome", F.round("MonthlyIncome").cast("int")) if table == "salary_history" else df
+
+
 def load_hr_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -97,24 +102,14 @@ def load_hr_tables(
     loaded employees.  Each loaded table is registered as a temporary view
     (``<view_prefix><table>``) for SQL use.
     """
-    # Each classified table feeds two writes (loaded rows and quarantine) and the
-    # employees also feed every fact check, so each is computed once and kept.
-    # The choice of kept copy is ordered on every column, so a lost partition is
-    # recomputed to the same rows.
-    classified = {t: df.persist() for t, df in classify_rows(tables).items()}
-    try:
-        return _write_loaded(spark, classified, target_dir, view_prefix)
-    finally:
-        for df in classified.values():
-            df.unpersist()
-
-
-def _write_loaded(spark: SparkSession, classified: dict[str, DataFrame], target_dir: str, view_prefix: str) -> DataFrame:
+    # Each classified table is written once to the shared folder; the loaded rows and the
+    # quarantine are derived from there.
+    classified = {t: df.checkpoint() for t, df in classify_rows(tables).items()}
     quarantine_parts = []
     for table in HR_TABLES:
         df = classified[table]
         path = os.path.join(target_dir, table)
-        df.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(path)
+        _as_loaded(df.filter(F.col("_reason").isNull()).drop("_reason"), table).write.mode("overwrite").parquet(path)
         quarantine_parts.append(
             df.filter(F.col("_reason").isNotNull()).select(
                 F.lit(table).alias("table_name"),
