@@ -64,13 +64,12 @@ def train_ftrl(
     return weights(np.arange(len(z)))
 
 
-def fit_quality(labelled: DataFrame, most_rows: int = 12_000) -> np.ndarray:
-    """Learn from ``text`` and ``label`` (0 or 1) of at most ``most_rows`` rows, chosen by the hash of their text.
+def fit_quality(docs: DataFrame, known: DataFrame, most_rows: int = 8_000) -> np.ndarray:
+    """Learn from the documents that ``known`` gives a ``label`` of 0 or 1, at most ``most_rows`` of them.
 
-    Rows without a label don't count.  Without any labelled rows all weights are 0 and every score 0.5.
+    See :func:`labelled_texts` for the choice.  Without any, all weights are 0 and every score 0.5.
     """
-    sample = labelled.where("label IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
-    chosen = sample.orderBy(F.xxhash64("text"), "text", "label").limit(most_rows)
+    chosen = labelled_texts(docs, known, most_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,16 +101,26 @@ def fold(buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % buckets
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, buckets: int, held_out: int) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents outside the held-out fold."""
-    known = labels.where(fold(buckets) != held_out).select(F.col("doc_id").alias("_id"), F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")).select("text", "label")
+def training_labels(labels: DataFrame, label: str, buckets: int, held_out: int) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of the labelled documents outside the held-out fold."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"), fold(buckets).alias("_fold"))
+    return known.where((F.col("_fold") != held_out) & F.col("label").isin(0, 1)).drop("_fold")
+
+
+def labelled_texts(docs: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``most`` labelled documents, chosen by the hash of their ids.
+
+    The choice is made among the ids, so only the chosen texts are moved.
+    """
+    chosen = known.select(F.col("doc_id").alias("_id"), "label").orderBy(F.xxhash64("_id"), "_id", "label").limit(most)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    return found.select(F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a model learned from three quarters of the labels; accept from 0.7 on."""
     docs = read_corpus_table(spark, tables_dir, "documents")
-    weights = fit_quality(training_rows(docs, read_corpus_table(spark, tables_dir, "labels"), "quality", 4, 2))
+    weights = fit_quality(docs, training_labels(read_corpus_table(spark, tables_dir, "labels"), "quality", 4, 2))
     return score_quality(docs, weights).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table
-from workforce.llm.quality import fold, training_rows
+from workforce.llm.quality import fold, labelled_texts, training_labels
 from workforce.llm.word_automaton import Term, WordAutomaton
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -132,9 +132,11 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
         for _, term, edits in {m[:3] for m in model.matches(texts)}:
             counts[side, term, edits] += 1
     ratio = np.log(counts[1] / (len(toxic) + 1)) - np.log(counts[0] / (len(clean) + 1))
-    # A term with an edit counts only where that is clearly more frequent in toxic texts, or has not been seen.
-    unseen = counts.sum(0) < 2
-    model.weights = np.where(unseen, 2.0, np.where(ratio > 1.5, ratio, 0.0))
+    # A term with an edit counts only where that is clearly more frequent in toxic texts; one that was never
+    # seen is no ordinary word, and counts somewhat less than the term itself.
+    weights = np.where(ratio > 1.5, ratio, 0.0)
+    weights[:, 1] = np.where(counts[:, :, 1].sum(0) < 2, 0.7 * weights[:, 0], weights[:, 1])
+    model.weights = weights
     x, y = model.evidence(clean + toxic), np.repeat([0.0, 1.0], [len(clean), len(toxic)])
     features, w = np.stack([x, np.ones_like(x)]), np.array([1.0, -3.0])
     for _ in range(100):
@@ -145,14 +147,13 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
     return model
 
 
-def fit_toxicity(labelled: DataFrame, most_toxic: int = 1500, most_clean: int = 4500) -> ToxicityModel:
-    """Learn from ``text`` and ``label`` (1: toxic), at most so many distinct texts of each label.
+def fit_toxicity(docs: DataFrame, known: DataFrame, most_toxic: int = 1500, most_clean: int = 4500) -> ToxicityModel:
+    """Learn from the documents that ``known`` gives a ``label`` (1: toxic, 0: clean), at most so many of each.
 
-    They are chosen by the hash of their text.  Without toxic texts the lexicon is empty and every score low.
+    Equal texts count once.  Without toxic texts the lexicon is empty and every score low.
     """
-    known = labelled.where("text IS NOT NULL").dropDuplicates(["text", "label"])
     sides = [
-        [r["text"] for r in known.where(F.col("label") == side).orderBy(F.xxhash64("text"), "text").limit(most).select("text").toLocalIterator()]
+        sorted({r["text"] for r in labelled_texts(docs, known.where(F.col("label") == side), most).toLocalIterator()})
         for side, most in ((1, most_toxic), (0, most_clean))
     ]
     return fit_model(*sides)
@@ -185,7 +186,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
 def learned_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model of the table's labels outside the held-out fifth."""
     docs, labels = (read_corpus_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    return fit_toxicity(training_rows(docs, labels, "toxic", 5, 0))
+    return fit_toxicity(docs, training_labels(labels, "toxic", 5, 0))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

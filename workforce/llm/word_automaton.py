@@ -83,6 +83,8 @@ class WordAutomaton:
 
         ``letters`` are lower-case code points and the words lie from ``starts`` to ``ends``.
         """
+        if not self.terms:
+            starts = ends = starts[:0]
         word, state, found = np.arange(len(starts)), np.ones(len(starts), np.int32), np.zeros(len(starts), np.int32)
         at = starts.copy()
         while len(word):
