@@ -13,7 +13,7 @@ from workforce.llm.decontamination import without_leaks
 from workforce.llm.line_dedup import drop_shared_lines
 from workforce.llm.near_duplicates import without_near_duplicates
 from workforce.llm.packing import pack_documents
-from workforce.llm.quality import training_rows
+from workforce.llm.quality import training_labels
 from workforce.llm.tokens import tokenizer_path
 from workforce.llm.toxicity import fit_toxicity, without_toxic
 
@@ -21,7 +21,7 @@ from workforce.llm.toxicity import fit_toxicity, without_toxic
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop all that are more likely toxic than not."""
     labels = read_corpus_table(spark, tables_dir, "labels")
-    return without_toxic(docs, fit_toxicity(training_rows(docs, labels, "toxic", 5, 0)))
+    return without_toxic(docs, fit_toxicity(docs, training_labels(labels, "toxic", 5, 0)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
