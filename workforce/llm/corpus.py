@@ -40,7 +40,7 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     Like a reliable checkpoint it ends the lineage and survives lost executors, but compressed.
     """
     path = shared_dir(df.sparkSession, what, unique=True)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -19,9 +19,9 @@ from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table, shuf
 from workforce.llm.hashed_text import mixed
 
 _K, _S = 12, 4
-_ANCHORS = 48
-#: Hexadecimal digits of an anchor's hash and of its position.
-_HASH, _AT = 8, 8
+_ANCHORS = 40
+#: Hexadecimal digits of an anchor's hash and of its position, which counts in steps of so many characters.
+_HASH, _AT, _STEP = 8, 6, 16
 _BLOCK = 1 << 20
 
 
@@ -69,7 +69,7 @@ def fingerprint(text: str) -> str:
             near = np.flatnonzero(short <= np.partition(short, few)[few - 1])
             at, short = at[near], short[near]
     names, first = np.unique(short, return_index=True)
-    return "".join(f"{h:0{_HASH}x}{p:0{_AT}x}" for h, p in zip(names[:_ANCHORS].tolist(), at[first[:_ANCHORS]].tolist()))
+    return "".join(f"{h:0{_HASH}x}{p:0{_AT}x}" for h, p in zip(names[:_ANCHORS].tolist(), (at[first[:_ANCHORS]] // _STEP).tolist()))
 
 
 def _anchors(mark: str) -> dict[str, int]:
@@ -92,7 +92,7 @@ def likeness(a: str, b: str) -> float:
     if not moved:
         return 0.0
     usual = sorted(moved)[len(moved) // 2]
-    in_step = sum(abs(m - usual) <= 64 for m in moved)
+    in_step = sum(abs(m - usual) <= 4 for m in moved)
     return 2 * in_step / (sum(h in own for h in union) + sum(h in other for h in union))
 
 
