@@ -1,8 +1,8 @@
 """Groups of documents whose sets of five-word shingles are similar, without comparing all pairs.
 
 Two sets of similarity t must share one of their rarest shingles, so only those prefixes are joined.  Lengths and
-the positions of the shared shingle rule out most other pairs, counts over parts of the suffix rule out more, and the
-exact similarity decides.  Within the texts of a prefix shingle, each is first compared with one
+the positions of the shared shingle rule out most other pairs.  A short mark of all common shingles, which differs
+in at most as many bits as the sets differ in shingles, rules out more, and the exact similarity decides.  Within the texts of a prefix shingle, each is first compared with one
 representative.  Only texts that this leaves in different groups are compared with each other, so a large
 group of copies costs one comparison each and no link between groups is lost.
 """
@@ -15,71 +15,73 @@ from workforce.llm.components import connected_components
 from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table
 from workforce.llm.shingle_ranks import repeated_shingles, shingle_set_sizes
 
-_PARTS = 16
+#: 64-bit words of a set's mark.
+_MARKS = 4
 
 
-def _enough(shared: str, percent: int) -> str:
-    """Whether ``shared`` shingles of sets of ``n_a`` and ``n_b`` make a similarity of ``percent``."""
-    return f"{100 + percent} * ({shared}) >= {percent} * (n_a + n_b)"
+def _with_mark(profiles: DataFrame) -> DataFrame:
+    """Add ``mark``: for each part of the shingles whether the set has an odd number of them."""
+    word = "aggregate(ranks, 0L, (m, r) -> m ^ IF((shiftright(r, 6) & {0}) = {1}, shiftleft(1L, CAST(r & 63 AS INT)), 0L))"
+    return profiles.withColumn("mark", F.array(*(F.expr(word.format(_MARKS - 1, k)) for k in range(_MARKS))))
 
 
 def _postings(profiles: DataFrame, percent: int) -> DataFrame:
-    """The prefix shingles of each set, with their positions among all its shingles, rarest first."""
-    prefix = f"n - CAST(ceil({percent} * n / 100) AS INT) + 1"
-    return profiles.select(
-        "set_id",
-        "n",
-        # The share of shingles that no other text has: least in the text that copies were made from.
-        F.expr("(n - size(ranks)) / n").alias("own"),
-        F.expr("n - size(ranks)").alias("before"),
-        F.expr(f"posexplode(slice(ranks, 1, greatest(0, {prefix} - (n - CAST(size(ranks) AS INT)))))").alias("k", "rank"),
-    ).select("rank", "set_id", "n", "own", (F.col("before") + F.col("k")).alias("at"))
+    """The prefix shingles of each set, with their positions among all its shingles, rarest first.
+
+    ``common`` counts the set's shingles that any other text has; the others are rarer and come before.
+    """
+    prefix = f"greatest(0L, common - CAST(ceil({percent} * n / 100) AS BIGINT) + 1)"
+    placed = profiles.select("set_id", "n", "common", "mark", F.expr(f"posexplode(slice(ranks, 1, CAST({prefix} AS INT)))").alias("k", "rank"))
+    return placed.select("rank", F.struct("set_id", "n", "common", "mark", (F.col("n") - F.col("common") + F.col("k")).alias("at")).alias("x"))
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that are similar enough."""
-    side = lambda x: profiles.select(
-        F.col("set_id").alias(x),
-        F.col("n").alias(f"n_{x}"),
-        F.col("ranks").alias(f"ranks_{x}"),
-        F.col("parts").alias(f"parts_{x}"),
-    )
+    side = lambda x: profiles.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("ranks").alias(f"ranks_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    bound = "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (n, x) -> n + x)"
-    shared = "size(array_intersect(ranks_a, ranks_b))"
-    return both.where(f"CASE WHEN {_enough(bound, percent)} THEN {_enough(shared, percent)} ELSE false END").select("a", "b")
+    return both.where(f"{100 + percent} * size(array_intersect(ranks_a, ranks_b)) >= {percent} * (n_a + n_b)").select("a", "b")
+
+
+def _may_link(percent: int) -> str:
+    """The length, positional and suffix filters on two postings ``a`` and ``b`` of one shingle."""
+    # Before the shingle at best all that is common can be shared, after it all.
+    reach = "least(a.common, b.common, 1 + least(a.at, b.at) + least(a.n - a.at, b.n - b.at) - 1)"
+    alike = f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+    # The sets differ at least in what is not common and in one shingle for each bit that their marks differ in.
+    apart = "a.n - a.common + b.n - b.common + " + " + ".join(f"bit_count(a.mark[{k}] ^ b.mark[{k}])" for k in range(_MARKS))
+    marks = f"{100 + percent} * (a.n + b.n - ({apart})) >= {2 * percent} * (a.n + b.n)"
+    return f"a.set_id != b.set_id AND {alike} AND {100 + percent} * {reach} >= {percent} * (a.n + b.n) AND {marks}"
 
 
-def _possible(left: DataFrame, right: DataFrame, percent: int, condition: str = "true") -> DataFrame:
-    """Distinct pairs of two posting tables that pass the length and the positional filter."""
-    a = left.select("rank", *(F.col(c).alias(f"{c}_a") for c in left.columns if c != "rank"))
-    b = right.select("rank", *(F.col(c).alias(f"{c}_b") for c in right.columns if c != "rank"))
-    long_enough = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    # Shingles before the shared one can at best all be shared, as can those after it.
-    reach = "1 + least(at_a, at_b) + least(n_a - at_a, n_b - at_b) - 1"
-    met = a.join(b, "rank").where(f"set_id_a != set_id_b AND {long_enough} AND {_enough(reach, percent)} AND {condition}")
-    return met.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+def _pairs(met: DataFrame) -> DataFrame:
+    smaller, larger = F.least("a.set_id", "b.set_id"), F.greatest("a.set_id", "b.set_id")
+    return met.select(smaller.alias("a"), larger.alias("b")).distinct()
 
 
 def similar_sets(profiles: DataFrame, percent: int = 80) -> DataFrame:
     """``node`` and ``root`` of the shingle sets linked by a similarity of at least ``percent``."""
     postings = _postings(profiles, percent)
-    shared = postings.groupBy("rank").agg(F.count(F.lit(1)).alias("n_sets"), F.min(F.struct("own", "set_id", "n", "at")).alias("first"))
-    shared = shared.where("n_sets > 1")
-    postings = postings.join(shared, "rank").select(*postings.columns, F.col("first.set_id").alias("first")).checkpoint()
-    stars = _possible(postings.where("set_id = first"), postings.where("set_id != first"), percent)
-    links = _verified(stars, profiles, percent).checkpoint()
+    # The set with the least share of shingles of its own: most likely the text that the others were made from.
+    own = F.struct((1 - F.col("x.common") / F.col("x.n")).alias("own"), "x")
+    shared = postings.groupBy("rank").agg(F.count(F.lit(1)).alias("sets"), F.min("x.n").alias("least_n"), F.min(own).alias("first"))
+    shared = shared.where("sets > 1").select("rank", "least_n", F.col("first.x").alias("b"))
+    postings = postings.withColumnRenamed("x", "a").join(shared, "rank").checkpoint()
+    links = _verified(_pairs(postings.where(_may_link(percent))), profiles, percent).checkpoint()
     groups = connected_components(links)
 
-    placed = postings.join(groups, postings["set_id"] == groups["node"], "left").select(
-        *(postings[c] for c in ("rank", "set_id", "n", "at")), F.coalesce("root", "set_id").alias("root")
-    )
+    root = F.coalesce("root", "a.set_id").alias("root")
+    placed = postings.join(groups, F.col("a.set_id") == groups["node"], "left").select("rank", "least_n", "a", root)
+    # A set whose common shingles are too few for even the shortest partner has none here.
+    partner = f"greatest(least_n, CAST(ceil({percent} * a.n / 100) AS BIGINT))"
+    placed = placed.where(f"{100 + percent} * a.common >= {percent} * (a.n + {partner})")
     # The largest group of each shingle needs no comparison within itself, nor do shingles with one group.
     sizes = placed.groupBy("rank", "root").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("rank").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "root")).alias("top")).where("groups > 1")
-    split = placed.join(largest.select("rank", F.col("top.root").alias("top")), "rank").checkpoint()
-    apart = "root_a != root_b AND (root_b = top_b OR set_id_a < set_id_b)"
-    across = _possible(split.where("root != top"), split, percent, apart)
+    top = sizes.groupBy("rank").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("size", "root")).alias("top"))
+    split = placed.join(top.where("groups > 1").select("rank", F.col("top.root").alias("top")), "rank").checkpoint()
+    others = split.where("root != top").select("rank", "a", F.col("root").alias("root_a"))
+    every = split.select("rank", F.col("a").alias("b"), F.col("root").alias("root_b"), "top")
+    apart = "root_a != root_b AND (root_b = top OR a.set_id < b.set_id)"
+    across = _pairs(others.join(every, "rank").where(f"{apart} AND {_may_link(percent)}"))
     return connected_components(links.unionByName(_verified(across, profiles, percent)))
 
 
@@ -94,8 +96,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = keyed_texts(docs)
     sets = shingle_set_sizes(texts).checkpoint()
     sizes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"))
-    parts = F.expr(f"transform(sequence(0, {_PARTS - 1}), p -> size(filter(ranks, r -> r & {_PARTS - 1} = p)))")
-    profiles = repeated_shingles(texts).join(sizes, "set_id").withColumn("parts", parts).checkpoint()
+    profiles = repeated_shingles(texts).join(sizes, "set_id").withColumn("common", F.size("ranks").cast("long"))
+    # With fewer common shingles a set is similar to no other.
+    profiles = _with_mark(profiles.where(f"100 * common >= {percent} * n")).checkpoint()
     groups = similar_sets(profiles, percent)
     labelled = sets.join(groups, sets["set_id"] == groups["node"], "left").select("_id", "n", F.coalesce("root", "set_id").alias("label"))
     smallest = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("_id").alias("component"))

@@ -118,7 +118,7 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     # A shingle takes some six bytes of text, and the buckets grow in number with the corpus.
     size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    bits = max(2, (max(shuffle_width(spark), size // 6 // _GATHERED) - 1).bit_length())
+    bits = max(2, max(shuffle_width(spark), size // 6 // _GATHERED).bit_length() - 1)
     known = _repeated(texts, bits).checkpoint()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +169,5 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
     packed = texts.mapInArrow(pack, "bucket int, keys binary, low binary, sets binary, sizes binary")
     dealt = packed.unionByName(known, allowMissingColumns=True).repartition(1 << bits, "bucket")
     found = dealt.sortWithinPartitions("bucket", F.col("classes").isNull()).mapInArrow(look_up, "set_id long, bucket int, ranks array<long>")
-    # Copies of one text in several tasks give the same ranks; one of them is enough.
-    single = found.groupBy("set_id", "bucket").agg(F.first("ranks").alias("ranks"))
-    return single.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks"))
+    # Copies of one text in several tasks give the same ranks, which count once before they are shuffled.
+    return found.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_set("ranks"))).alias("ranks"))
