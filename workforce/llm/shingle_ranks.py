@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from workforce.llm.corpus import shuffle_width
 from workforce.llm.hashed_shingles import shingle_sets
 from workforce.llm.hashed_text import mixed
 
@@ -115,10 +114,10 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
 
     Ranks are sorted, and a smaller rank means a rarer shingle.  Sets without such shingles are left out.
     """
-    spark = texts.sparkSession
-    # A shingle takes some six bytes of text, and the buckets grow in number with the corpus.
+    # A shingle takes some six bytes of text, and the buckets grow in number with the corpus alone: a text sends
+    # one row for each bucket that it has repeated shingles in.
     size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    bits = max(2, max(shuffle_width(spark), size // 6 // _GATHERED).bit_length() - 1)
+    bits = max(5, (size // 6 // _GATHERED).bit_length() - 1)
     known = _repeated(texts, bits).checkpoint()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
