@@ -29,6 +29,21 @@ def test_likeness_follows_the_shared_part():
     assert fingerprint("short") != fingerprint("other") and fingerprint("") == fingerprint("")
 
 
+def test_long_texts_that_share_a_passage_share_anchors_in_step():
+    for seed in range(10, 15):
+        passage, text, other = words(seed, 60), words(seed + 10, 20_000), words(seed + 20, 20_000)
+        assert likeness(fingerprint(text), fingerprint(other)) == 0
+        assert 0 < likeness(fingerprint(f"{text} {passage}"), fingerprint(f"{passage} {other}")) < 0.05
+
+
+def test_positions_are_exact():
+    text = words(6, 500)
+    at, names = closed_syncmers(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    places = {f"{n >> 32:08x}{p:08x}" for p, n in zip(at.tolist(), names.tolist())}
+    mark = fingerprint(text)
+    assert len(mark) >= 48 * 16 and {mark[i : i + 16] for i in range(0, len(mark), 16)} <= places
+
+
 def test_next_document_across_tasks(spark):
     rows = [(k * 7, words(k, 20 + k)) for k in range(60)] + ODD_ROWS
     found = {}

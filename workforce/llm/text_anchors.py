@@ -1,8 +1,9 @@
 """Fingerprints of texts from closed syncmers, for finding where texts agree.
 
 A k-mer of the text is an anchor if the smallest of its inner s-mers is its first or last.  That depends on the k-mer
-alone, so equal passages have equal anchors whatever stands around them.  The fingerprint keeps the anchors with the
-smallest hashes, with their positions; two fingerprints are alike as far as they share anchors in step.
+alone, so equal passages have equal anchors whatever stands around them.  The fingerprint keeps every anchor whose hash
+lies below a fixed limit, with its position, so that it grows with the text and long texts that share a passage share
+anchors too.  Short texts keep more.  Two fingerprints are alike as far as they share anchors in step.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table, shuf
 from workforce.llm.hashed_text import mixed
 
 _K, _S = 12, 4
-_ANCHORS = 40
-#: Hexadecimal digits of an anchor's hash and of its position, which counts in steps of so many characters.
-_HASH, _AT, _STEP = 8, 6, 16
+#: Anchors that a text keeps at least, if it has them.
+_ANCHORS = 48
+#: Anchors with smaller hashes are always kept: one in eight, which makes some eight in a passage of 50 words.
+_KEPT = 1 << 29
+#: Characters that anchors in step may be out of place by, either way.
+_SLACK = 64
 _BLOCK = 1 << 20
 
 
@@ -50,50 +54,50 @@ def closed_syncmers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """The anchors with the smallest hashes as hexadecimal digits, in the order of their hashes.
+    """The kept anchors in the order of their hashes: eight hexadecimal digits of the hash, eight of the position.
 
     Texts too short for an anchor have the hash of the whole text, marked by ``-``.
     """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     parts = [closed_syncmers(points[i : i + _BLOCK + _K - 1]) for i in range(0, max(1, len(points)), _BLOCK)]
     at = np.concatenate([p[0] + i * _BLOCK for i, p in enumerate(parts)])
-    short = np.concatenate([p[1] for p in parts]) >> np.uint64(64 - 4 * _HASH)
+    short = np.concatenate([p[1] for p in parts]) >> np.uint64(32)
     if not len(at):
         return "-" + hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
-    if len(short) > 8 * _ANCHORS:
-        # Repeated anchors count once, so some more than needed are sorted until enough differ.
-        few = 4 * _ANCHORS
-        while few < len(short) and len(np.unique(np.partition(short, few)[:few])) < _ANCHORS:
-            few *= 4
-        if few < len(short):
-            near = np.flatnonzero(short <= np.partition(short, few)[few - 1])
-            at, short = at[near], short[near]
-    names, first = np.unique(short, return_index=True)
-    return "".join(f"{h:0{_HASH}x}{p:0{_AT}x}" for h, p in zip(names[:_ANCHORS].tolist(), (at[first[:_ANCHORS]] // _STEP).tolist()))
+    # Repeated anchors count once, where they stand first.
+    low = np.flatnonzero(short < _KEPT)
+    names, first = np.unique(short[low], return_index=True)
+    first = low[first]
+    if len(names) < _ANCHORS:
+        names, first = (x[:_ANCHORS] for x in np.unique(short, return_index=True))
+    return np.stack([names, at[first].astype(np.uint64)], 1).astype(">u4").tobytes().hex()
 
 
-def _anchors(mark: str) -> dict[str, int]:
-    size = _HASH + _AT
-    return {mark[i : i + _HASH]: int(mark[i + _HASH : i + size], 16) for i in range(0, len(mark), size)}
+def _anchors(mark: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes and positions of a fingerprint, and the hash up to which it has all anchors of its text."""
+    names, at = np.frombuffer(bytes.fromhex(mark), ">u4").reshape(-1, 2).T.astype(np.int64)
+    return names, at, max(_KEPT - 1, int(names[-1])) if len(names) >= _ANCHORS else 1 << 32
 
 
 def likeness(a: str, b: str) -> float:
-    """From 0 to 1, the share of the smallest anchors of both texts that they have in common and in step.
+    """From 0 to 1, the share of the anchors of both texts that they have in common and in step.
 
-    Anchors are in step if they lie as far apart in both texts as most other common ones do.
+    Anchors are in step if they lie as far apart in both texts as most other common ones do.  Only hashes up to
+    which both fingerprints are complete count.
     """
     if a == b:
         return 1.0
     if a[0] == "-" or b[0] == "-":
         return 0.0
-    own, other = _anchors(a), _anchors(b)
-    union = sorted(own.keys() | other.keys())[: min(_ANCHORS, max(len(own), len(other)))]
-    moved = [own[h] - other[h] for h in union if h in own and h in other]
-    if not moved:
+    (own, own_at, own_end), (other, other_at, other_end) = _anchors(a), _anchors(b)
+    sizes = [int(np.searchsorted(names, min(own_end, other_end), side="right")) for names in (own, other)]
+    _, i, j = np.intersect1d(own[: sizes[0]], other[: sizes[1]], assume_unique=True, return_indices=True)
+    if not len(i):
         return 0.0
-    usual = sorted(moved)[len(moved) // 2]
-    in_step = sum(abs(m - usual) <= 4 for m in moved)
-    return 2 * in_step / (sum(h in own for h in union) + sum(h in other for h in union))
+    # Phrases that any two texts share are out of step with each other, so the most frequent distance counts.
+    moved = np.sort(own_at[i] - other_at[j])
+    in_step = int((np.searchsorted(moved, moved + 2 * _SLACK, side="right") - np.arange(len(moved))).max())
+    return 2 * in_step / sum(sizes)
 
 
 def edited_text(text: str, following: str) -> str:
