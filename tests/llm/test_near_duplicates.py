@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+
 from tests.llm.rows import ODD_ROWS, documents
 from workforce.llm.components import connected_components
 from workforce.llm.near_duplicates import group_near_duplicates, without_near_duplicates
+from workforce.llm.shingle_ranks import bucket_bits, dealt_shingles, shingle_ranks
 
 
 def shingles(text):
@@ -68,3 +71,15 @@ def test_components_of_paths_stars_and_loops(spark):
     real = [e for e in edges if e[0] != e[1]]
     nodes = {n for e in real for n in e}
     assert {r.node: r.root for r in found.collect()} == linked(nodes, real)
+
+
+def test_largest_corpora_find_each_shingle_in_its_bucket():
+    bits = bucket_bits(10**15)
+    assert bits == bucket_bits(10**13) > bucket_bits(10**12) > bucket_bits(10**9)
+    shingles = np.sort(np.random.default_rng(3).integers(0, 2**64, 5000, np.uint64, endpoint=False))
+    ranks = []
+    for row in dealt_shingles([8, 9], [shingles[::2], shingles[1::2]], bits).to_pylist():
+        keys, low = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["low"], np.uint8)
+        assert np.frombuffer(row["sizes"], np.uint32).sum() == len(keys)
+        ranks += shingle_ranks(np.full(len(keys), 127, np.uint8), row["bucket"], keys, low).tolist()
+    assert sorted(ranks) == [(127 << 56) + (s >> 8) for s in shingles.tolist()]

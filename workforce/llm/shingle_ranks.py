@@ -20,6 +20,8 @@ from workforce.llm.hashed_text import mixed
 #: Shingles that a task gathers before it sends them on, and that a bucket holds at most on average.
 _GATHERED = 3_000_000
 _KEY_BITS, _REST_BITS = 32, 8
+#: A rank has room for so many bits of the bucket, between the frequency class and the key.
+_MOST_BUCKET_BITS = 16
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -76,6 +78,38 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[di
         yield at, rows
 
 
+def bucket_bits(size: int) -> int:
+    """Leading bits that tell a shingle's bucket in a corpus of ``size`` bytes; from 2.4 TB on the buckets grow instead."""
+    # A shingle takes some six bytes of text.
+    return min(_MOST_BUCKET_BITS, max(5, (size // 6 // _GATHERED).bit_length() - 1))
+
+
+def dealt_shingles(names: list[int], sets: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """For each bucket the keys and further bits of its shingles, and which sets they belong to, how many to each."""
+    shingles = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
+    rest = shingles[order] >> np.uint64(64 - bits - _KEY_BITS - _REST_BITS)
+    keys, low, owner, names = (rest >> np.uint64(_REST_BITS)).astype(np.uint32), rest.astype(np.uint8), owner[order], np.array(names)
+    columns = [[], [], [], []]
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        who, n = np.unique(owner[a:b], return_counts=True)
+        for column, x in zip(columns, (keys[a:b], low[a:b], names[who], n.astype(np.uint32))):
+            column.append(x.tobytes())
+    return pa.record_batch(
+        [pa.array(range(1 << bits), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
+        ["bucket", "keys", "low", "sets", "sizes"],
+    )
+
+
+def shingle_ranks(classes: np.ndarray, bucket: int, keys: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The ranks of a bucket's shingles: by frequency class, then by the leading bits of the shingle."""
+    place = (np.int64(bucket) << (_KEY_BITS + _REST_BITS)) | (keys.astype(np.int64) << _REST_BITS) | low
+    return (classes.astype(np.int64) << (_MOST_BUCKET_BITS + _KEY_BITS + _REST_BITS)) | place
+
+
 def _repeated(texts: DataFrame, bits: int) -> DataFrame:
     """Per bucket the shingle keys found in several texts, sorted, and their frequency classes."""
 
@@ -114,30 +148,14 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
 
     Ranks are sorted, and a smaller rank means a rarer shingle.  Sets without such shingles are left out.
     """
-    # A shingle takes some six bytes of text, and the buckets grow in number with the corpus alone: a text sends
-    # one row for each bucket that it has repeated shingles in.
-    size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    bits = max(5, (size // 6 // _GATHERED).bit_length() - 1)
+    # The buckets grow in number with the corpus alone: a text sends one row for each bucket that it has repeated
+    # shingles in.
+    bits = bucket_bits(texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0)
     known = _repeated(texts, bits).checkpoint()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, sets in _gathered(batches):
-            shingles = np.concatenate(sets)
-            owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
-            bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint16)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
-            rest = shingles[order] >> np.uint64(64 - bits - _KEY_BITS - _REST_BITS)
-            keys, low, owner, names = (rest >> np.uint64(_REST_BITS)).astype(np.uint32), rest.astype(np.uint8), owner[order], np.array(names)
-            columns = [[], [], [], []]
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                who, n = np.unique(owner[a:b], return_counts=True)
-                for column, x in zip(columns, (keys[a:b], low[a:b], names[who], n.astype(np.uint32))):
-                    column.append(x.tobytes())
-            yield pa.record_batch(
-                [pa.array(range(1 << bits), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                ["bucket", "keys", "low", "sets", "sizes"],
-            )
+            yield dealt_shingles(names, sets, bits)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket's known keys come before the texts' shingles."""
@@ -152,12 +170,7 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
                     continue
                 place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
                 hit = repeated[place] == keys
-                rank = (
-                    (classes[place[hit]].astype(np.int64) << 56)
-                    | (np.int64(at) << (_KEY_BITS + _REST_BITS))
-                    | (keys[hit].astype(np.int64) << _REST_BITS)
-                    | np.frombuffer(row["low"], np.uint8)[hit]
-                )
+                rank = shingle_ranks(classes[place[hit]], at, keys[hit], np.frombuffer(row["low"], np.uint8)[hit])
                 sizes = np.frombuffer(row["sizes"], np.uint32)
                 owner = np.repeat(np.arange(len(sizes)), sizes)[hit]
                 who, first = np.unique(owner, return_index=True)
