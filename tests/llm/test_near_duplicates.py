@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.rows import ODD_ROWS, documents
 from workforce.llm.components import connected_components
-from workforce.llm.near_duplicates import group_near_duplicates, without_near_duplicates
+from workforce.llm.near_duplicates import group_near_duplicates, link_near_duplicates, without_near_duplicates
 from workforce.llm.shingle_ranks import bucket_bits, dealt_shingles, shingle_ranks
 
 
@@ -54,6 +54,20 @@ def test_groups_are_those_of_all_pairs(spark):
     assert sorted((tuple(r) for r in found.collect()), key=str) == expected(rows)
 
 
+def test_links_are_all_similar_pairs_of_different_texts(spark):
+    rows = edited_copies(7) + [(k + 5000, "Same text in every one of these rows.") for k in range(5)] + ODD_ROWS
+    named = {}
+    for i, text in rows:
+        found = frozenset(shingles(text))
+        named[found] = min(named.get(found, 2**62), -(2**63) if i is None else i)
+    alike = lambda a, b: a != b and a and b and 100 * len(a & b) >= 80 * len(a | b)
+    pairs, counts = link_near_duplicates(documents(spark, rows))
+    expected_pairs = sorted((named[a], named[b]) for a in named for b in named if alike(a, b) and named[a] < named[b])
+    assert len(expected_pairs) > 20 and sorted(map(tuple, pairs.collect())) == expected_pairs
+    links = [(i, sum(bool(alike(frozenset(shingles(t)), s)) for s in named)) for i, t in rows]
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(links, key=str)
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = without_near_duplicates(documents(spark, [(3, "one two three"), (1, "ONE two  three"), (2, "four"), (5, None), (6, "")]))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5, 6]

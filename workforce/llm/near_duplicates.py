@@ -85,6 +85,13 @@ def similar_sets(profiles: DataFrame, percent: int = 80) -> DataFrame:
     return connected_components(links.unionByName(_verified(across, profiles, percent)))
 
 
+def _profiles(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct shingle sets that have enough in common with others to be similar to one."""
+    sizes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"))
+    profiles = repeated_shingles(texts).join(sizes, "set_id").withColumn("common", F.size("ranks").cast("long"))
+    return _with_mark(profiles.where(f"100 * common >= {percent} * n")).checkpoint()
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for each row.
 
@@ -95,17 +102,36 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = keyed_texts(docs)
     sets = shingle_set_sizes(texts).checkpoint()
-    sizes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"))
-    profiles = repeated_shingles(texts).join(sizes, "set_id").withColumn("common", F.size("ranks").cast("long"))
-    # With fewer common shingles a set is similar to no other.
-    profiles = _with_mark(profiles.where(f"100 * common >= {percent} * n")).checkpoint()
-    groups = similar_sets(profiles, percent)
+    groups = similar_sets(_profiles(texts, sets, percent), percent)
     labelled = sets.join(groups, sets["set_id"] == groups["node"], "left").select("_id", "n", F.coalesce("root", "set_id").alias("label"))
     smallest = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("_id").alias("component"))
     named = labelled.join(smallest, "label", "left").withColumn("component", F.coalesce("component", "_id"))
     return named.select(public_id(), F.col("n").alias("n_shingles"), public_id("component").alias("component_id"))
 
 
+def link_near_duplicates(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """All links between different texts, and how many each row has.
+
+    The first table has ``doc_id`` and ``other_id``, once for each pair of linked shingle sets, which go by the
+    smallest ``doc_id`` that has them.  The second has ``doc_id`` and ``n_links``, the other sets that the row's own is
+    linked to.  Rows count as in :func:`group_near_duplicates`, which is enough where only the groups matter: a group of
+    many different texts has a link for almost every pair of them.
+    """
+    texts = keyed_texts(docs)
+    sets = shingle_set_sizes(texts).checkpoint()
+    profiles = _profiles(texts, sets, percent)
+    postings = _postings(profiles, percent)
+    met = postings.withColumnRenamed("x", "a").join(postings.withColumnRenamed("x", "b"), "rank")
+    links = _verified(_pairs(met.where(f"a.set_id < b.set_id AND {_may_link(percent)}")), profiles, percent).checkpoint()
+    names = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("_id").alias("_id"))
+    name = lambda x: names.select(F.col("set_id").alias(x), F.col("_id").alias(f"id_{x}"))
+    named = links.join(name("a"), "a").join(name("b"), "b")
+    pairs = named.select(F.least("id_a", "id_b").alias("_id"), F.greatest("id_a", "id_b").alias("_other"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
+    counts = sets.join(ends, "set_id", "left").select(public_id(), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return pairs.select(public_id(), public_id("_other").alias("other_id")), counts
+
+
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Of each group the document with the smallest ``doc_id``, with all its columns; rows of one id stay together."""
     groups = group_near_duplicates(docs, percent).where("doc_id <=> component_id")
