@@ -69,10 +69,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.join(totals, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share"))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 20, close: float = 1e-4) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 250, close: float = 1e-4) -> DataFrame:
     """Personalised PageRank: ``seeds`` (``host``, ``seed``) passed along ``links`` until it moves less than ``close``.
 
-    Scores are in units of the seeds, so that a host without links scores its own seed.
+    Scores are in units of the seeds, so that a host without links scores its own seed.  What moves shrinks by
+    ``damping`` each round, so 250 rounds are more than even the seeds of 10^12 hosts need; running out of them is an error.
     """
     scores = seeds.select("host", F.col("seed").alias("score"))
     for _ in range(rounds):
@@ -90,8 +91,8 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds:
         )
         scores = new
         if (change.first()[0] or 0.0) < close:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores still move by {close} or more after {rounds} rounds")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
