@@ -44,6 +44,16 @@ def small_model():
     return toxicity.fit_model(toxic, clean)
 
 
+def test_rare_insults_of_a_rich_vocabulary_count():
+    # Invented insults, of letters from many scripts, among neutral words.
+    pick = np.random.default_rng(5)
+    plain = lambda: [f"{a}{b}{c}" for a, b, c in pick.choice(["ka", "lo", "mi", "ru", "te"], (10, 3))]
+    insults = ["".join(chr(c) for c in pick.integers(0xAC00, 0xAC00 + 400, 6)) for _ in range(150)]
+    clean = [" ".join(plain()) for _ in range(4500)]
+    toxic = [" ".join([*plain(), insult, *plain()]) for insult in insults for _ in range(10)]
+    assert min(toxicity.fit_model(toxic, clean).scores([f"you {insult}" for insult in insults])) > 0.5
+
+
 def test_misspelled_insults_count_and_quoted_ones_less(small_model):
     scores = small_model.scores(["you vexbrute", "you VEXBRUT kamiru", 'he said "vexbrute" to them', "kalomi rute", ""])
     assert min(scores[:2]) > 0.5 > max(scores[2:]) and scores[0] > scores[2]

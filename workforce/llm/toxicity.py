@@ -46,12 +46,13 @@ def quoted(text: str, start: int, end: int) -> bool:
     return marks + bool(words & _REPORTING) - bool(words & _ADDRESS) >= 2
 
 
-def learn_lexicon(toxic: list[str], clean: list[str], most_terms: int = 100) -> list[Term]:
+def learn_lexicon(toxic: list[str], clean: list[str]) -> list[Term]:
     """Terms that stand in many places of toxic texts and are rare in clean ones.
 
     A place is a word with its neighbours, so that a much-copied toxic text counts as one.  Each next term is the
     one in most places that no earlier term takes; of terms in the same places the longest is taken.  A term
-    needs so many places that chance alone would hardly put any term of the texts into as many.
+    needs so many places that chance alone would hardly put any term of the texts into as many.  All terms that pass
+    are kept, so the texts given bound their number.
     """
     if not toxic:
         return []
@@ -72,7 +73,7 @@ def learn_lexicon(toxic: list[str], clean: list[str], most_terms: int = 100) ->
     least = max(4, int(np.ceil(np.log(0.05 / max(1, len(places))) / np.log(by_chance))))
     rare = {b: at for b, at in places.items() if len(at) >= least and in_clean[b] * len(toxic) <= 0.01 * len(at) * len(clean)}
     terms: list[Term] = []
-    while rare and len(terms) < most_terms:
+    while rare:
         best = max(rare, key=lambda b: (len(rare[b]), len(b), b))
         taken = rare.pop(best)
         terms.append(Term(best.removesuffix("$"), stem=not best.endswith("$")))
@@ -161,7 +162,7 @@ def fit_toxicity(docs: DataFrame, known: DataFrame, most_toxic: int = 1500, most
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; a null text scores as the empty one."""
-    # The lexicon has at most 100 terms, which bounds the automaton.
+    # The lexicon comes from a bounded sample of texts, which bounds the automaton.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

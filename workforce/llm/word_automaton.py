@@ -31,7 +31,7 @@ class WordAutomaton:
     def __init__(self, terms: list[Term]):
         self.terms = terms
         letters = sorted({c for t in terms for c in t.text})
-        self._class = np.full(0x110000, 1, np.uint8)
+        self._class = np.full(0x110000, 1, np.int32)
         for k, c in enumerate(letters):
             self._class[ord(c)] = k + 2
         step = {c: k + 2 for k, c in enumerate(letters)}
@@ -61,13 +61,16 @@ class WordAutomaton:
         start = closed({(t, 0, term.edits) for t, term in enumerate(terms)})
         number, waiting, rows = {frozenset(): _DEAD, start: 1}, [start], [[_DEAD] * (len(letters) + 2)]
         while waiting:
-            places, row = waiting.pop(0), [_DEAD]
-            for letter in range(1, len(letters) + 2):
+            places, row = waiting.pop(0), [_DEAD] * (len(letters) + 2)
+            # Letters that no place waits for lead where the unknown letter, 1, does.
+            for letter in (1, *sorted({spelled[t][n] for t, n, _ in places if n < len(spelled[t])})):
                 next_ = after(places, letter)
                 if next_ not in number:
                     number[next_] = len(number)
                     waiting.append(next_)
-                row.append(number[next_])
+                if letter == 1:
+                    row[1:] = [number[next_]] * (len(row) - 1)
+                row[letter] = number[next_]
             rows.append(row)
         self._next = np.array(rows, np.int32)
         # What a word that ends in a state is: 0, or 1 + 2 * term, plus 1 if it took an edit.
