@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from workforce.sources.tables import shared_dir
 
@@ -17,11 +17,12 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``_id`` and ``_text`` of each document: a null id becomes :data:`NULL_ID`, a null text the empty text."""
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"),
+        *more,
     )
 
 

@@ -45,14 +45,27 @@ class _Powers:
 _UP, _DOWN = _Powers(_BASE), _Powers(_INVERSE)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hashes of ``data[start:end]`` for many spans of one byte array."""
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     values = (data.astype(np.uint64) + np.uint64(1)) * _UP.upto(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values, out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _DOWN.upto(len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of ``data[start:end]`` for many spans of one byte array, ordered and apart from each other.
+
+    Long arrays are hashed in pieces that end between spans.
+    """
+    found, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _BLOCK, side="right")))
+        a, b = int(starts[first]), int(ends[last - 1])
+        found[first:last] = _hashes(data[a:b], starts[first:last] - a, ends[first:last] - a)
+        first = last
+    return found
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts as (first text, bytes, offsets of the texts in these); a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
