@@ -69,15 +69,18 @@ def fit_languages(docs: DataFrame, passages: int = 400, length: int = 200) -> La
     the text by the same hash.  Rows without a language or a text aren't used; without any rows nothing is learned.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel({})
     drawn = F.xxhash64("doc_id")
-    # Only ids are ranked, and each task passes on no more than it may need, however large a language is.
-    first = Window.partitionBy("lang").orderBy("drawn", "doc_id")
-    ids = known.select("doc_id", "lang", drawn.alias("drawn")).withColumn("rank", F.row_number().over(first))
+    # Only ids with small hashes are ranked, about three times as many as are needed of each language.
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 3.0 * passages / n)))[F.col("lang")]
+    ids = known.select("doc_id", "lang", drawn.alias("drawn")).where(F.shiftrightunsigned("drawn", 32) <= share * 2**32)
+    ids = ids.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.shiftrightunsigned("drawn", 32), "doc_id")))
     chosen = ids.where(F.col("rank") <= passages).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct()
     place = F.pmod(drawn, F.greatest(F.lit(1), F.length("text") - length + 1)).cast("int") + 1
     found = known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("lang") == F.col("_lang")))
     rows = found.select("lang", "doc_id", F.lower(F.substring("text", place, F.lit(length))).alias("passage")).collect()
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     learned: dict[str, list[str]] = {lang: [] for lang in sorted(sizes, key=lambda x: (-sizes[x], x))}
     for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is not None, r["doc_id"], r["passage"])):
         learned[row["lang"]].append(row["passage"])
