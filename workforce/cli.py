@@ -19,6 +19,7 @@ from workforce.plans import (
     attrition,
     catalogue,
     compensation,
+    employees,
     headcount,
     model,
     performance,
@@ -30,7 +31,7 @@ from workforce.plans import (
 )
 
 _MODULES = (attrition, compensation, headcount, performance, attendance, risk, quality, reports, model, streams,
-            catalogue, synthesis)
+            catalogue, synthesis, employees)
 
 
 def jobs() -> dict:

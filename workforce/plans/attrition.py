@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workforce.ml import drivers
 from workforce.operators import attrition as ops
 from workforce.sources import read_table
 
@@ -60,3 +61,8 @@ def attrition_by_commute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def eda_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department attrition rates to one decimal beside the company rate."""
     return ops.eda_snapshot(_employees(spark, tables_dir))
+
+
+def attrition_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratio of leaving for each known risk factor, the others held equal."""
+    return drivers.attrition_drivers(read_table(spark, tables_dir, "employees"))

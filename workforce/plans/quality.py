@@ -1,10 +1,10 @@
-"""Table checks and loads: integrity audit, validated load and the change-feed merge."""
+"""Table checks and loads: integrity audit, repairs, validated load and the change-feed merge."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.operators import quality
+from workforce.operators import quality, repair
 from workforce.sources import HR_TABLES, read_table, read_tables, shared_dir
 from workforce.sources.load import load_hr_tables as load_tables
 from workforce.streaming.employee_merge import EmployeeTable
@@ -25,6 +25,11 @@ def load_hr_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_tables(spark, read_tables(spark, tables_dir, HR_TABLES), target)
 
 
+def clean_hr_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of repaired values; the clean tables go to a fresh folder under the shared checkpoint root."""
+    return repair.clean_hr_tables(spark, read_tables(spark, tables_dir, HR_TABLES), shared_dir(spark, "clean_tables", unique=True))
+
+
 def upsert_employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The employee table with the 2025 change feed merged in.
 
