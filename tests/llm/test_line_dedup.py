@@ -44,3 +44,11 @@ def test_index_finds_every_key_at_its_own_place():
     found, place = index.find(keys, marks)
     assert found.all() and sorted(place) == list(range(5000)) and (index.keepers[place] == keepers).all()
     assert not index.find(keys + np.uint64(1), marks)[0][:50].any()
+
+
+def test_lines_of_one_hash_are_told_apart():
+    keys, marks = np.array([5, 5, 9, 5], np.uint64), np.array([1, 2, 1, 3], np.int32)
+    index = LineIndex(keys, marks, np.arange(4, dtype=np.uint32), np.array([70, 71, 72, 73]))
+    found, place = index.find(keys, marks)
+    assert found.all() and index.keepers[place].tolist() == [70, 71, 72, 73] and index.counts[place].tolist() == [0, 1, 2, 3]
+    assert not index.find(np.array([5, 9], np.uint64), np.array([4, 2], np.int32))[0].any()

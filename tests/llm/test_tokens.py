@@ -24,6 +24,21 @@ def test_ids_are_the_tokenizers_own(tokenizer):
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_every_plain_letter_gets_the_tokenizers_ids(tokenizer):
+    encoder = TextEncoder(tokenizer_path())
+    letters = [chr(c) for c in range(0x21, 0x250) if not chr(c).isspace()]
+    for text in (*letters, " ".join(f"a{c}b {c.upper()}{c}." for c in letters)):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_of_several_texts_are_remembered(tokenizer):
+    encoder = TextEncoder(tokenizer_path(), cached_words=100)
+    for k in range(60):
+        text = f"The same seven words in each text {k}a {k}b {k}c"
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder._word) <= 100 and (k == 0 or "seven" in encoder._word)
+
+
 def test_sequences_read_back_as_written(tmp_path):
     ids = [np.arange(n, dtype=np.uint16) for n in (1, 5000, 3, 0, 2101)]
     with pa.OSFile(str(tmp_path / "x.arrow"), "wb") as sink:
@@ -67,12 +82,22 @@ def test_patterns_place_every_piece_once():
     assert places(patterns).n_sequences <= sum(k * n for k, n in histogram.items()) / 100 * 1.04 + 2
 
 
+def test_short_pieces_share_sequences():
+    for histogram, most in (({100: 10_000}, 250), ({1: 4096 * 3 + 1}, 4), ({3000: 5, 1000: 7, 90: 100}, 8)):
+        patterns = packing_patterns(histogram, 4096)
+        assert sum(n for n, _ in patterns) <= most and all(sum(p) <= 4096 for _, p in patterns)
+        assert {k: sum(n * p.count(k) for n, p in patterns) for k in histogram} == histogram
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark, tokenizer):
-    rows = [(k, "some words " * (k % 13)) for k in range(200)] + ODD_ROWS
+    rows = [(k + 1000, "some words " * (k % 13)) for k in range(200)] + ODD_ROWS
     packed = pack_documents(documents(spark, rows), tokenizer_path(), 64).toPandas().sort_values(["sequence_id", "offset"])
     ends = packed.groupby("sequence_id")["length"].cumsum()
     assert (packed["offset"] == ends - packed["length"]).all() and ends.max() <= 64
     whole = sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in rows)
     assert packed["length"].sum() == whole
+    by_id = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [2], "<u4") for i, t in rows}
+    for r in packed.dropna(subset=["doc_id"]).itertuples():
+        assert r.ids_crc32 == zlib.crc32(by_id[int(r.doc_id)][r.start : r.start + r.length].tobytes())
     long = packed[packed["doc_id"] == 2**40].sort_values("start")
     assert long["start"].tolist() == list(range(0, long["doc_tokens"].iloc[0], 64))

@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame, rounds: int = 50) -> DataFrame:
 
     Each round hangs the neighbours of a node on its smallest neighbour, first the larger ones, then the smaller
     ones, until the graph is a star around each root.  The rounds grow with the logarithm of the longest path,
-    and no node's neighbours are ever gathered in one place.  Neither ids nor links reach Spark's driver.
+    and no node's neighbours are ever gathered in one place.  Neither ids nor links reach Spark's driver.  If ``rounds``
+    don't suffice, a RuntimeError is raised rather than unfinished groups returned.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     tasks = links.count() // _LINKS_A_TASK + 1
@@ -32,5 +33,7 @@ def connected_components(edges: DataFrame, rounds: int = 50) -> DataFrame:
         if now == state:
             break
         state = now
+    else:
+        raise RuntimeError(f"connected components did not settle in {rounds} rounds")
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("root", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

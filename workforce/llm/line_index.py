@@ -22,9 +22,17 @@ def _mixed(keys: np.ndarray, level: int) -> np.ndarray:
 
 
 class LineIndex:
-    """Distinct unsigned 64-bit keys, each with a fingerprint, a count and the document that keeps its lines."""
+    """Unsigned 64-bit keys, each with a fingerprint, a count and the document that keeps its lines.
+
+    Pairs of key and fingerprint must be distinct.  Of pairs that share their key all but one are kept in a short list.
+    """
 
     def __init__(self, keys: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray, keepers: np.ndarray):
+        first = np.unique(keys, return_index=True)[1]
+        more = np.delete(np.arange(len(keys)), first)
+        self._more = list(zip(keys[more], fingerprints[more]))
+        extra = [x[more] for x in (fingerprints, counts, keepers)]
+        keys, fingerprints, counts, keepers = (x[first] for x in (keys, fingerprints, counts, keepers))
         self._levels, left = [], keys
         while len(left):
             size = 2 * len(left) + 1
@@ -38,6 +46,8 @@ class LineIndex:
         place, _ = self._places(keys)
         self.fingerprints, self.counts, self.keepers = (np.empty_like(x) for x in (fingerprints, counts, keepers))
         self.fingerprints[place], self.counts[place], self.keepers[place] = fingerprints, counts, keepers
+        columns = zip((self.fingerprints, self.counts, self.keepers), extra)
+        self.fingerprints, self.counts, self.keepers = (np.concatenate(pair) for pair in columns)
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
@@ -57,6 +67,9 @@ class LineIndex:
         place, found = self._places(keys)
         if len(self.fingerprints):
             found &= self.fingerprints[place] == fingerprints
+        for k, (key, fingerprint) in enumerate(self._more, len(self.fingerprints) - len(self._more)):
+            here = (keys == key) & (fingerprints == fingerprint)
+            found[here], place[here] = True, k
         return found, place
 
     def to_bytes(self) -> bytes:

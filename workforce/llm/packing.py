@@ -52,18 +52,20 @@ def packing_patterns(histogram: dict[int, int], sequence_length: int) -> list[tu
                 open_packs.pop(-heapq.heappop(rooms), None)
             room = length if open_packs.get(length) else -rooms[0] if rooms else 0
             if room < length:
-                room, count, pattern = sequence_length, left, ()
+                # New packs take as many pieces of the length as fit.
+                room, pattern, times = sequence_length, (), min(left, sequence_length // length)
+                used = left // times
             else:
                 count, pattern = open_packs[room].pop()
-            used = min(count, left)
-            if used < count:
-                open_packs[room].append((count - used, pattern))
-            rest = room - length
+                used, times = min(count, left), 1
+                if used < count:
+                    open_packs[room].append((count - used, pattern))
+            rest = room - times * length
             if rest not in open_packs:
                 open_packs[rest] = []
                 heapq.heappush(rooms, -rest)
-            open_packs[rest].append((used, (*pattern, length)))
-            left -= used
+            open_packs[rest].append((used, (*pattern, *[length] * times)))
+            left -= used * times
     return [x for packs in open_packs.values() for x in packs]
 
 

@@ -9,6 +9,7 @@ looks every text's shingles up there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame, functions as F
 from workforce.llm.hashed_shingles import shingle_sets
 from workforce.llm.hashed_text import mixed
 
-#: Shingles that a task gathers before it sends them on, and that a bucket holds at most on average.
-_GATHERED = 3_000_000
+#: Shingles that a task gathers before it sends them on.
+_GATHERED = 1_000_000
+#: Shingles that a bucket holds at most on average.
+_BUCKET = 3_000_000
 _KEY_BITS, _REST_BITS = 32, 8
 #: A rank has room for so many bits of the bucket, between the frequency class and the key.
 _MOST_BUCKET_BITS = 16
@@ -64,24 +67,18 @@ def _frequency_class(n: np.ndarray) -> np.ndarray:
     return np.minimum(127, 8 * np.log2(n)).astype(np.uint8)
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """The rows of one bucket after the other from rows sorted by bucket."""
-    at, rows = None, []
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time; binary values stay in Arrow's memory."""
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["bucket"] != at and rows:
-                yield at, rows
-                rows = []
-            at = row["bucket"]
-            rows.append(row)
-    if rows:
-        yield at, rows
+        for k in range(batch.num_rows):
+            values = {name: column[k] for name, column in zip(batch.schema.names, batch.columns)}
+            yield {name: v.as_buffer() if isinstance(v, pa.BinaryScalar) and v.is_valid else v.as_py() for name, v in values.items()}
 
 
 def bucket_bits(size: int) -> int:
     """Leading bits that tell a shingle's bucket in a corpus of ``size`` bytes; from 2.4 TB on the buckets grow instead."""
     # A shingle takes some six bytes of text.
-    return min(_MOST_BUCKET_BITS, max(5, (size // 6 // _GATHERED).bit_length() - 1))
+    return min(_MOST_BUCKET_BITS, max(5, (size // 6 // _BUCKET).bit_length() - 1))
 
 
 def dealt_shingles(names: list[int], sets: list[np.ndarray], bits: int) -> pa.RecordBatch:
@@ -129,9 +126,9 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
             )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by_bucket(batches):
-            keys = np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows])
-            n = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows])
+        for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
+            found = [(np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["counts"], np.uint32)) for r in rows]
+            keys, n = map(np.concatenate, zip(*found))
             known, place = np.unique(keys, return_inverse=True)
             total = np.bincount(place, n, len(known))
             often = total > 1
@@ -160,23 +157,22 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket's known keys come before the texts' shingles."""
         at, repeated, classes = None, None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["classes"] is not None:
-                    at, repeated, classes = row["bucket"], np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["classes"], np.uint8)
-                    continue
-                keys = np.frombuffer(row["keys"], np.uint32)
-                if row["bucket"] != at or not len(repeated) or not len(keys):
-                    continue
-                place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
-                hit = repeated[place] == keys
-                rank = shingle_ranks(classes[place[hit]], at, keys[hit], np.frombuffer(row["low"], np.uint8)[hit])
-                sizes = np.frombuffer(row["sizes"], np.uint32)
-                owner = np.repeat(np.arange(len(sizes)), sizes)[hit]
-                who, first = np.unique(owner, return_index=True)
-                ranks = pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(rank))
-                names = np.frombuffer(row["sets"], np.int64)[who]
-                yield pa.record_batch([pa.array(names), pa.array(np.full(len(who), at, np.int32)), ranks], ["set_id", "bucket", "ranks"])
+        for row in _rows(batches):
+            if row["classes"] is not None:
+                at, repeated, classes = row["bucket"], np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["classes"], np.uint8)
+                continue
+            keys = np.frombuffer(row["keys"], np.uint32)
+            if row["bucket"] != at or not len(repeated) or not len(keys):
+                continue
+            place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
+            hit = repeated[place] == keys
+            rank = shingle_ranks(classes[place[hit]], at, keys[hit], np.frombuffer(row["low"], np.uint8)[hit])
+            sizes = np.frombuffer(row["sizes"], np.uint32)
+            owner = np.repeat(np.arange(len(sizes)), sizes)[hit]
+            who, first = np.unique(owner, return_index=True)
+            ranks = pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(rank))
+            names = np.frombuffer(row["sets"], np.int64)[who]
+            yield pa.record_batch([pa.array(names), pa.array(np.full(len(who), at, np.int32)), ranks], ["set_id", "bucket", "ranks"])
 
     packed = texts.mapInArrow(pack, "bucket int, keys binary, low binary, sets binary, sizes binary")
     dealt = packed.unionByName(known, allowMissingColumns=True).repartition(1 << bits, "bucket")
