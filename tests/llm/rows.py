@@ -1,11 +1,11 @@
 """Small tables for the tests; all texts are made up."""
 
-DOCS = "doc_id long, text string, key int, n_lines string, score string"
+DOCS = "doc_id long, text string, key int, n_lines string, score string, _id string, _text int, _kept int, _lost int"
 
 
 def documents(spark, rows):
     """A documents table of (doc_id, text) rows with extra columns whose names the jobs use themselves."""
-    return spark.createDataFrame([(i, t, k, "x", None) for k, (i, t) in enumerate(rows)], DOCS)
+    return spark.createDataFrame([(i, t, k, "x", None, "y", 1, 2, 3) for k, (i, t) in enumerate(rows)], DOCS)
 
 
 ODD_ROWS = [

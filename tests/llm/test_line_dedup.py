@@ -29,7 +29,7 @@ def test_shared_lines_stay_in_the_last_document_only(spark):
     rows = [(k, f"own {k}\n  {LICENCE.upper() if k % 2 else LICENCE}\t\nshort\n{LICENCE}") for k in range(6)]
     rows += [(20, "short\nonly two documents hold this line"), (21, "only two documents hold this line\n")] + ODD_ROWS
     kept = drop_shared_lines(documents(spark, rows))
-    assert kept.columns == ["doc_id", "text", "key", "n_lines", "score", "n_dropped"]
+    assert kept.columns == [*documents(spark, []).columns, "n_dropped"]
     assert sorted(((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in kept.collect()), key=str) == expected(rows)
 
 

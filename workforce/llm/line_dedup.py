@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from workforce.llm.corpus import NULL_ID, keyed_texts, read_corpus_table, shuffle_width
+from workforce.llm.corpus import keyed_texts, read_corpus_table, shuffle_width
 from workforce.llm.line_index import LineIndex
 
 _KEYS_A_SHARD = 100_000
@@ -109,12 +109,13 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     hits = ordered.mapInPandas(_probe, "_id long, key long")
 
     lost = hits.groupBy("_id").agg(F.collect_set("key").alias("_lost"))
-    own_id, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)), F.coalesce("text", F.lit(""))
-    joined = docs.drop("_id", "_text").withColumns({"_id": own_id, "_text": text}).join(lost, "_id", "left")
+    # Within a struct the documents' own columns can have any names.
+    rows = keyed_texts(docs, F.struct(*docs.columns).alias("_row")).join(lost, "_id", "left")
     hashes = F.transform(_line_hashes(min_length), lambda x: F.coalesce(x["key"], F.lit(0)))
-    kept = joined.withColumn("_kept", _without_lines("_text", F.when(F.col("_lost").isNotNull(), hashes), "_lost"))
+    rows = rows.withColumn("_kept", _without_lines("_text", F.when(F.col("_lost").isNotNull(), hashes), "_lost"))
     counted = {"text": F.col("_kept.text"), "n_lines": F.size(F.split("_text", "\n", -1)).cast("long"), "n_dropped": F.col("_kept.n_dropped")}
-    return kept.withColumns(counted).drop("_id", "_text", "_lost", "_kept")
+    names = [*docs.columns, *(name for name in counted if name not in docs.columns)]
+    return rows.select(*(counted.get(name, F.col("_row").getField(name)).alias(name) for name in names))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

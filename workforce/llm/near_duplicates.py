@@ -134,8 +134,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80) -> tuple[DataFrame,
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Of each group the document with the smallest ``doc_id``, with all its columns; rows of one id stay together."""
-    groups = group_near_duplicates(docs, percent).where("doc_id <=> component_id")
-    return docs.join(groups.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = group_near_duplicates(docs, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
