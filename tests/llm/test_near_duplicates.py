@@ -89,7 +89,7 @@ def test_components_of_paths_stars_and_loops(spark):
 
 def test_largest_corpora_find_each_shingle_in_its_bucket():
     bits = bucket_bits(10**15)
-    assert bits == bucket_bits(10**13) > bucket_bits(10**12) > bucket_bits(10**9)
+    assert bits == bucket_bits(10**13) > bucket_bits(10**11) > bucket_bits(10**9)
     shingles = np.sort(np.random.default_rng(3).integers(0, 2**64, 5000, np.uint64, endpoint=False))
     ranks = []
     for row in dealt_shingles([8, 9], [shingles[::2], shingles[1::2]], bits).to_pylist():

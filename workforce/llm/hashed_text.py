@@ -15,7 +15,7 @@ import pyarrow as pa
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Texts are hashed together up to so many bytes; a longer text is hashed alone.
-_BLOCK = 1 << 21
+_BLOCK = 1 << 18
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)

@@ -21,7 +21,7 @@ from workforce.llm.hashed_text import mixed
 #: Shingles that a task gathers before it sends them on.
 _GATHERED = 1_000_000
 #: Shingles that a bucket holds at most on average.
-_BUCKET = 3_000_000
+_BUCKET = 1_000_000
 _KEY_BITS, _REST_BITS = 32, 8
 #: A rank has room for so many bits of the bucket, between the frequency class and the key.
 _MOST_BUCKET_BITS = 16
@@ -76,7 +76,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def bucket_bits(size: int) -> int:
-    """Leading bits that tell a shingle's bucket in a corpus of ``size`` bytes; from 2.4 TB on the buckets grow instead."""
+    """Leading bits that tell a shingle's bucket in a corpus of ``size`` bytes; from 0.8 TB on the buckets grow instead."""
     # A shingle takes some six bytes of text.
     return min(_MOST_BUCKET_BITS, max(5, (size // 6 // _BUCKET).bit_length() - 1))
 
@@ -127,10 +127,12 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
-            found = [(np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["counts"], np.uint32)) for r in rows]
-            keys, n = map(np.concatenate, zip(*found))
-            known, place = np.unique(keys, return_inverse=True)
-            total = np.bincount(place, n, len(known))
+            # A key and its count share a word, so that sorting brings equal keys together in place.
+            words = np.concatenate([np.frombuffer(r["keys"], np.uint32).astype(np.uint64) << np.uint64(32) | np.frombuffer(r["counts"], np.uint32) for r in rows])
+            words.sort()
+            keys = (words >> np.uint64(32)).astype(np.uint32)
+            first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+            known, total = keys[first], np.add.reduceat(words & np.uint64(0xFFFFFFFF), first) if len(first) else first
             often = total > 1
             columns = [known[often].tobytes(), _frequency_class(total[often]).tobytes()]
             yield pa.record_batch([pa.array([bucket], pa.int32()), *(pa.array([c], pa.binary()) for c in columns)], ["bucket", "keys", "classes"])
