@@ -19,7 +19,7 @@ from workforce.llm.hashed_shingles import shingle_sets
 from workforce.llm.hashed_text import mixed
 
 #: Shingles that a task gathers before it sends them on.
-_GATHERED = 1_000_000
+_GATHERED = 500_000
 #: Shingles that a bucket holds at most on average.
 _BUCKET = 1_000_000
 _KEY_BITS, _REST_BITS = 32, 8
