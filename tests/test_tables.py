@@ -221,7 +221,7 @@ def test_load_keeps_the_copy_that_can_be_loaded(spark, scratch):
 def test_exports_arrive_unchanged_and_unfit_records_whole(spark, scratch):
     d = sf_dir("odd")
     # Made-up texts that CSV has to quote.
-    strange = [(k, *_employee(k, role=r)[1:]) for k, r in enumerate(["a,b", ' "x" ', "two\nlines", "", None, "\u00e9 "], 900)]
+    strange = [(k, *_employee(k, role=r)[1:]) for k, r in enumerate(["a,b", ' "x" ', "two\nlines", "", None, "\u00e9 ", "\\N", "\\\\N", "\\"], 900)]
     tables = {t: read_table(spark, d, t) for t in HR_TABLES}
     tables["employees"] = tables["employees"].unionByName(spark.createDataFrame(strange, EMPLOYEES))
     exports = {t: f"{scratch}/csv/{t}" for t in HR_TABLES}
@@ -240,3 +240,16 @@ def test_exports_arrive_unchanged_and_unfit_records_whole(spark, scratch):
         "*", "'3' AS PerformanceRating", "'90' AS GoalsMetPercent", "'5' AS ManagerFeedbackScore").write.option("header", True).csv(f"{scratch}/bad")
     fit, unfit = read_export(spark, "performance_reviews", f"{scratch}/bad")
     assert fit.count() == 0 and '"EmployeeID":"x"' in unfit.first()["record"]
+
+
+def test_salaries_too_large_for_the_table_are_set_aside(spark, scratch):
+    # Made-up amounts; the largest has no place in a whole-number column.
+    salaries = spark.createDataFrame([(1, 1, None, 3e9, "Hike"), (2, 1, None, 2147483646.5, "Hike"), (3, 1, None, None, "Hike")], SCHEMAS["salary_history"])
+    write_export(salaries, f"{scratch}/csv")
+    fit, unfit = read_export(spark, "salary_history", f"{scratch}/csv")
+    assert {r[0]: r[3] for r in fit.collect()} == {2: 2147483647, 3: None} and '"SalaryChangeID":"1"' in unfit.first()["record"]
+    tables = {t: read_table(spark, sf_dir("sf0.001"), t).limit(0) for t in HR_TABLES}
+    tables |= {"employees": spark.createDataFrame([_employee(1)], EMPLOYEES), "salary_history": salaries}
+    counts = {r.table_name: (r.rows_loaded, r.rows_quarantined) for r in load_hr_tables(spark, tables, scratch).collect()}
+    assert counts["salary_history"] == (2, 1)
+    assert spark.read.parquet(f"{scratch}/quarantine").first()["reason"] == "oversized_amount"

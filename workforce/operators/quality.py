@@ -1,9 +1,10 @@
 """Integrity audit of the four HR tables: key, foreign-key and domain violations.
 
-The audit only reads.  Each table is scanned once for its own checks (one
-aggregate of conditional counts), and foreign-key checks first reduce a fact
-table to one row per EmployeeID with a row count, so an employee holding a
-large share of the rows does not skew the join to employees.
+The audit only reads.  It reduces each table to one row per primary key that
+carries the counts of out-of-range values along, so keys and domains take one
+scan.  Foreign-key checks take another, as they reduce a fact table to one row
+per EmployeeID with a row count, so that an employee holding a large share of
+the rows does not skew the join to employees.
 """
 
 from __future__ import annotations
@@ -77,17 +78,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _key_and_domain_counts(df: DataFrame, table: str, domains: list[tuple[str, object]]) -> DataFrame:
+    """NULL and repeated keys and the given domain checks of one table, from one scan."""
+    key, names = PRIMARY_KEYS[table], [name for name, _ in domains]
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *(F.count_if(cond).alias(name) for name, cond in domains))
+    counts = {
+        "null_key": F.when(F.col("_key").isNull(), F.col("_rows")),
+        "duplicate_key": F.when(F.col("_key").isNotNull(), F.col("_rows") - 1),
+        **{name: F.col(name) for name in names},
+    }
+    wide = per_key.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in counts.items()))
+    return _long_form(table, wide, list(counts))
+
+
 def check_primary_keys(tables: dict[str, DataFrame], names=HR_TABLES) -> DataFrame:
     """Per table: rows with a NULL key (null_key) and rows beyond the first per key (duplicate_key)."""
-    parts = []
-    for table in names:
-        key = PRIMARY_KEYS[table]
-        wide = tables[table].agg(
-            F.count_if(F.col(key).isNull()).alias("null_key"),
-            (F.count(key) - F.count_distinct(key)).alias("duplicate_key"),
-        )
-        parts.append(_long_form(table, wide, ["null_key", "duplicate_key"]))
-    return _union(parts)
+    return _union([_key_and_domain_counts(tables[table], table, []) for table in names])
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], facts=FACT_TABLES) -> DataFrame:
@@ -123,11 +129,10 @@ def check_column_domains(tables: dict[str, DataFrame], names=HR_TABLES) -> DataF
 def audit_table_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, check_name) with the number of violating rows, zeros included.
 
-    The union of :func:`check_primary_keys`, :func:`check_foreign_keys` and
-    :func:`check_column_domains`.  Catalyst merges each table's key and
-    domain counts into scans of only the columns they need.
+    The same counts as :func:`check_primary_keys`, :func:`check_foreign_keys` and
+    :func:`check_column_domains` give, the first and last of them from one scan of each table.
     """
-    return _union([check_primary_keys(tables), check_foreign_keys(tables), check_column_domains(tables)])
+    return _union([*(_key_and_domain_counts(tables[t], t, _domain_checks(t)) for t in HR_TABLES), check_foreign_keys(tables)])
 
 
 AUDIT_TABLE_INTEGRITY_SQL = """

@@ -2,8 +2,8 @@
 
 Rows are rejected when the primary key is NULL, when they repeat a key already
 kept (one copy per key survives; for attendance the earliest ``LoadedAt``),
-when an employee has no age, or when a fact names an employee that was not
-loaded.  NULL employee ids in facts and out-of-range codes are loaded as they
+when an employee has no age, when a fact names an employee that was not
+loaded, or when a salary amount is too large for a whole number of the table.  NULL employee ids in facts and out-of-range codes are loaded as they
 are and left to the integrity audit.  Rejected rows go to one quarantine table
 with the table name, the reason and the row as JSON.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from workforce.sources.schemas import FACT_TABLES, HR_TABLES, PRIMARY_KEYS
 
@@ -40,6 +40,16 @@ def _keep_one_per_key(df: DataFrame, table: str) -> DataFrame:
     return keyed.unionByName(df.filter(F.col(key).isNull()).withColumn("_copy", F.lit(1)))
 
 
+def _whole(amount: str) -> Column:
+    """A salary amount as a whole number, rounded half away from zero; NULL if it is too large for one."""
+    return F.round(amount).try_cast("int")
+
+
+def _oversized(df: DataFrame) -> Column:
+    amount = "MonthlyIncome"
+    return F.col(amount).isNotNull() & _whole(amount).isNull() if amount in df.columns else F.lit(False)
+
+
 def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Add a ``_reason`` column to each table: NULL for rows to load, else why the row is rejected."""
     out = {}
@@ -65,7 +75,8 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             "_reason",
             F.when(F.col(key).isNull(), F.lit("null_key"))
             .when(F.col("_copy") > 1, F.lit("duplicate_key"))
-            .when(F.coalesce(F.col("_orphan"), F.lit(False)), F.lit("orphan_employee")),
+            .when(F.coalesce(F.col("_orphan"), F.lit(False)), F.lit("orphan_employee"))
+            .when(_oversized(df), F.lit("oversized_amount")),
         ).drop("_copy", "_known_id", "_orphan")
         out[table] = df
     return out
@@ -87,7 +98,7 @@ def publish_tables(tables: dict[str, DataFrame], database: str | None = None, pr
 
 def _as_loaded(df: DataFrame, table: str) -> DataFrame:
     """Salary amounts become whole numbers, rounded half away from zero; the quarantine keeps them as read."""
-    return df.withColumn("MonthlyIncome", F.round("MonthlyIncome").cast("int")) if table == "salary_history" else df
+    return df.withColumn("MonthlyIncome", _whole("MonthlyIncome")) if table == "salary_history" else df
 
 
 def load_hr_tables(
