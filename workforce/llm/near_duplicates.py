@@ -85,11 +85,9 @@ def similar_sets(profiles: DataFrame, percent: int = 80) -> DataFrame:
     return connected_components(links.unionByName(_verified(across, profiles, percent)))
 
 
-def _profiles(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _profiles(texts: DataFrame, percent: int) -> DataFrame:
     """The distinct shingle sets that have enough in common with others to be similar to one."""
-    sizes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n").alias("n"))
-    profiles = repeated_shingles(texts).join(sizes, "set_id").withColumn("common", F.size("ranks").cast("long"))
-    return _with_mark(profiles.where(f"100 * common >= {percent} * n")).checkpoint()
+    return _with_mark(repeated_shingles(texts, percent).withColumn("common", F.size("ranks").cast("long"))).checkpoint()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -102,7 +100,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = keyed_texts(docs)
     sets = shingle_set_sizes(texts).checkpoint()
-    groups = similar_sets(_profiles(texts, sets, percent), percent)
+    groups = similar_sets(_profiles(texts, percent), percent)
     labelled = sets.join(groups, sets["set_id"] == groups["node"], "left").select("_id", "n", F.coalesce("root", "set_id").alias("label"))
     smallest = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("_id").alias("component"))
     named = labelled.join(smallest, "label", "left").withColumn("component", F.coalesce("component", "_id"))
@@ -119,7 +117,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80) -> tuple[DataFrame,
     """
     texts = keyed_texts(docs)
     sets = shingle_set_sizes(texts).checkpoint()
-    profiles = _profiles(texts, sets, percent)
+    profiles = _profiles(texts, percent)
     postings = _postings(profiles, percent)
     met = postings.withColumnRenamed("x", "a").join(postings.withColumnRenamed("x", "b"), "rank")
     links = _verified(_pairs(met.where(f"a.set_id < b.set_id AND {_may_link(percent)}")), profiles, percent).checkpoint()

@@ -3,7 +3,7 @@
 Most shingles of a corpus occur in one text only and can't link it to another, so they are only counted.
 Shingles travel packed: each task sorts its own into buckets by their leading bits and sends one array for
 each bucket.  The first shuffle finds the repeated shingles of a bucket and how frequent they are, the second
-looks every text's shingles up there.
+looks every text's shingles up there, and the third brings those found back together, packed in the same way.
 """
 
 from __future__ import annotations
@@ -82,7 +82,10 @@ def bucket_bits(size: int) -> int:
 
 
 def dealt_shingles(names: list[int], sets: list[np.ndarray], bits: int) -> pa.RecordBatch:
-    """For each bucket the keys and further bits of its shingles, and which sets they belong to, how many to each."""
+    """For each bucket the keys and further bits of its shingles, and which sets they belong to, how many to each.
+
+    ``ns`` are the sizes of these whole sets.
+    """
     shingles = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
     bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint16)
@@ -90,14 +93,14 @@ def dealt_shingles(names: list[int], sets: list[np.ndarray], bits: int) -> pa.Re
     edges = np.searchsorted(bucket[order], np.arange((1 << bits) + 1))
     rest = shingles[order] >> np.uint64(64 - bits - _KEY_BITS - _REST_BITS)
     keys, low, owner, names = (rest >> np.uint64(_REST_BITS)).astype(np.uint32), rest.astype(np.uint8), owner[order], np.array(names)
-    columns = [[], [], [], []]
+    ns, columns = np.array([len(s) for s in sets], np.uint32), [[], [], [], [], []]
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         who, n = np.unique(owner[a:b], return_counts=True)
-        for column, x in zip(columns, (keys[a:b], low[a:b], names[who], n.astype(np.uint32))):
+        for column, x in zip(columns, (keys[a:b], low[a:b], names[who], ns[who], n.astype(np.uint32))):
             column.append(x.tobytes())
     return pa.record_batch(
         [pa.array(range(1 << bits), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-        ["bucket", "keys", "low", "sets", "sizes"],
+        ["bucket", "keys", "low", "sets", "ns", "sizes"],
     )
 
 
@@ -142,10 +145,55 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
     return dealt.mapInArrow(merge, "bucket int, keys binary, classes binary")
 
 
-def repeated_shingles(texts: DataFrame) -> DataFrame:
-    """``set_id`` and ``ranks`` of each distinct shingle set: its shingles that other texts have too.
+def _by_set(bucket: int, bits: int, entries: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """A bucket's repeated shingles on the way to the tasks that put sets together, one row for each of these.
 
-    Ranks are sorted, and a smaller rank means a rarer shingle.  Sets without such shingles are left out.
+    An entry has the names of some sets, their numbers of shingles, how many of these follow, and the shingles' classes,
+    keys and further bits.  Copies of a set, which tasks have sent on their own, go on once.
+    """
+    names, ns, sizes, *shingles = (np.concatenate(column) for column in zip(*entries))
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    # Names are sorted as unsigned numbers, whose leading bits tell the task.
+    names, first = np.unique(names.view(np.uint64), return_index=True)
+    ns, sizes, starts = ns[first], sizes[first], starts[first]
+    ends = np.cumsum(sizes, dtype=np.int64)
+    order = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
+    parts, at = np.unique(names >> np.uint64(64 - bits), return_index=True)
+    cut = np.append(at, len(names))
+    cut_shingles = np.append(0, ends)[cut]
+    columns = [(x, cut) for x in (names, ns, sizes)] + [(x[order], cut_shingles) for x in shingles]
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary()) for x, edges in columns]
+    where = [pa.array(parts.astype(np.int32)), pa.array(np.full(len(parts), bucket, np.int32))]
+    return pa.record_batch(where + packed, ["part", "bucket", "sets", "ns", "sizes", "classes", "keys", "low"])
+
+
+def _put_together(rows: list[dict], percent: int) -> pa.RecordBatch:
+    """The sets of which at least ``percent`` of the shingles are repeated, from the rows of all buckets."""
+    column = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
+    ranks = np.concatenate(
+        [shingle_ranks(np.frombuffer(r["classes"], np.uint8), r["bucket"], np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["low"], np.uint8)) for r in rows]
+    )
+    names, first, owner = np.unique(column("sets", np.int64), return_index=True, return_inverse=True)
+    n, owner = column("ns", np.uint32)[first].astype(np.int64), np.repeat(owner, column("sizes", np.uint32))
+    common = np.bincount(owner, minlength=len(names))
+    # What copies sent by several tasks repeat only adds to the count, so no set is lost here.
+    owner, ranks = (x[(100 * common >= percent * n)[owner]] for x in (owner, ranks))
+    order = np.lexsort((ranks, owner))
+    owner, ranks = owner[order], ranks[order]
+    fresh = np.ones(len(ranks), bool)
+    fresh[1:] = (owner[1:] != owner[:-1]) | (ranks[1:] != ranks[:-1])
+    owner, ranks = owner[fresh], ranks[fresh]
+    who, at, common = np.unique(owner, return_index=True, return_counts=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(owner)), pa.int32()), pa.array(ranks))
+    found = pa.record_batch([pa.array(names[who]), pa.array(n[who]), lists], ["set_id", "n", "ranks"])
+    return found.filter(pa.array(100 * common >= percent * n[who]))
+
+
+def repeated_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """``set_id``, ``n`` and ``ranks`` of each distinct shingle set: its size and its shingles that other texts have too.
+
+    Ranks are sorted, and a smaller rank means a rarer shingle.  Sets with less than ``percent`` of such shingles are
+    left out, and so are those with none.
     """
     # The buckets grow in number with the corpus alone: a text sends one row for each bucket that it has repeated
     # shingles in.
@@ -158,26 +206,35 @@ def repeated_shingles(texts: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket's known keys come before the texts' shingles."""
-        at, repeated, classes = None, None, None
-        for row in _rows(batches):
-            if row["classes"] is not None:
-                at, repeated, classes = row["bucket"], np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["classes"], np.uint8)
-                continue
-            keys = np.frombuffer(row["keys"], np.uint32)
-            if row["bucket"] != at or not len(repeated) or not len(keys):
-                continue
-            place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
-            hit = repeated[place] == keys
-            rank = shingle_ranks(classes[place[hit]], at, keys[hit], np.frombuffer(row["low"], np.uint8)[hit])
-            sizes = np.frombuffer(row["sizes"], np.uint32)
-            owner = np.repeat(np.arange(len(sizes)), sizes)[hit]
-            who, first = np.unique(owner, return_index=True)
-            ranks = pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(rank))
-            names = np.frombuffer(row["sets"], np.int64)[who]
-            yield pa.record_batch([pa.array(names), pa.array(np.full(len(who), at, np.int32)), ranks], ["set_id", "bucket", "ranks"])
-
-    packed = texts.mapInArrow(pack, "bucket int, keys binary, low binary, sets binary, sizes binary")
+        for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
+            repeated, classes, entries, held = np.zeros(0, np.uint32), None, [], 0
+            for row in rows:
+                keys = np.frombuffer(row["keys"], np.uint32)
+                if row["classes"] is not None:
+                    repeated, classes = keys, np.frombuffer(row["classes"], np.uint8)
+                    continue
+                if not len(repeated) or not len(keys):
+                    continue
+                place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
+                hit = repeated[place] == keys
+                sizes = np.frombuffer(row["sizes"], np.uint32)
+                who, n = np.unique(np.repeat(np.arange(len(sizes)), sizes)[hit], return_counts=True)
+                names, ns = np.frombuffer(row["sets"], np.int64)[who], np.frombuffer(row["ns"], np.uint32)[who]
+                if len(who):
+                    entries.append((names, ns, n.astype(np.uint32), classes[place[hit]], keys[hit], np.frombuffer(row["low"], np.uint8)[hit]))
+                    held += int(hit.sum())
+                if held >= _BUCKET:
+                    yield _by_set(bucket, bits, entries)
+                    entries, held = [], 0
+            if entries:
+                yield _by_set(bucket, bits, entries)
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows(batches), lambda r: r["part"]):
+            yield _put_together(list(rows), percent)
+
+    packed = texts.mapInArrow(pack, "bucket int, keys binary, low binary, sets binary, ns binary, sizes binary")
     dealt = packed.unionByName(known, allowMissingColumns=True).repartition(1 << bits, "bucket")
-    found = dealt.sortWithinPartitions("bucket", F.col("classes").isNull()).mapInArrow(look_up, "set_id long, bucket int, ranks array<long>")
-    # Copies of one text in several tasks give the same ranks, which count once before they are shuffled.
-    return found.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_set("ranks"))).alias("ranks"))
+    columns = "part int, bucket int, sets binary, ns binary, sizes binary, classes binary, keys binary, low binary"
+    found = dealt.sortWithinPartitions("bucket", F.col("classes").isNull()).mapInArrow(look_up, columns)
+    return found.repartition(1 << bits, "part").sortWithinPartitions("part").mapInArrow(put_together, "set_id long, n long, ranks array<long>")
