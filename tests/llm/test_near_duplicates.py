@@ -5,7 +5,7 @@ import numpy as np
 from tests.llm.rows import ODD_ROWS, documents
 from workforce.llm.components import connected_components
 from workforce.llm.near_duplicates import group_near_duplicates, link_near_duplicates, without_near_duplicates
-from workforce.llm.shingle_ranks import bucket_bits, dealt_shingles, shingle_ranks
+from workforce.llm.shingle_ranks import bucket_bits, dealt_shingles, from_planes, shingle_ranks
 
 
 def shingles(text):
@@ -94,6 +94,6 @@ def test_largest_corpora_find_each_shingle_in_its_bucket():
     ranks = []
     for row in dealt_shingles([8, 9], [shingles[::2], shingles[1::2]], bits).to_pylist():
         keys, low = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["low"], np.uint8)
-        assert np.frombuffer(row["sizes"], np.uint32).sum() == len(keys)
+        assert from_planes(row["sizes"]).sum() == len(keys)
         ranks += shingle_ranks(np.full(len(keys), 127, np.uint8), row["bucket"], keys, low).tolist()
     assert sorted(ranks) == [(127 << 56) + (s >> 8) for s in shingles.tolist()]

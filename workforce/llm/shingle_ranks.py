@@ -27,6 +27,16 @@ _KEY_BITS, _REST_BITS = 32, 8
 _MOST_BUCKET_BITS = 16
 
 
+def in_planes(numbers: np.ndarray) -> bytes:
+    """The bytes of 32-bit numbers, all lowest ones first, so that the zeros of small numbers lie together and compress."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    """The numbers written by :func:`in_planes`."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit name of a set of shingles; texts with equal sets share it."""
     return int((mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
@@ -84,7 +94,7 @@ def bucket_bits(size: int) -> int:
 def dealt_shingles(names: list[int], sets: list[np.ndarray], bits: int) -> pa.RecordBatch:
     """For each bucket the keys and further bits of its shingles, and which sets they belong to, how many to each.
 
-    ``ns`` are the sizes of these whole sets.
+    ``ns`` are the sizes of these whole sets, each told in the set's first bucket only and 0 in the others.
     """
     shingles = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
@@ -94,10 +104,12 @@ def dealt_shingles(names: list[int], sets: list[np.ndarray], bits: int) -> pa.Re
     rest = shingles[order] >> np.uint64(64 - bits - _KEY_BITS - _REST_BITS)
     keys, low, owner, names = (rest >> np.uint64(_REST_BITS)).astype(np.uint32), rest.astype(np.uint8), owner[order], np.array(names)
     ns, columns = np.array([len(s) for s in sets], np.uint32), [[], [], [], [], []]
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+    home = np.array([s[0] for s in sets]) >> np.uint64(64 - bits)
+    for at, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
         who, n = np.unique(owner[a:b], return_counts=True)
-        for column, x in zip(columns, (keys[a:b], low[a:b], names[who], ns[who], n.astype(np.uint32))):
-            column.append(x.tobytes())
+        told = np.where(home[who] == at, ns[who], 0)
+        for column, x in zip(columns, (keys[a:b].tobytes(), low[a:b].tobytes(), names[who].tobytes(), in_planes(told), in_planes(n))):
+            column.append(x)
     return pa.record_batch(
         [pa.array(range(1 << bits), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
         ["bucket", "keys", "low", "sets", "ns", "sizes"],
@@ -122,7 +134,8 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
             yield pa.record_batch(
                 [
                     pa.array(range(1 << bits), pa.int32()),
-                    pa.array([keys[a:b].tobytes() for a, b in pairs], pa.binary()),
+                    # Sorted keys lie close together, so their differences are small.
+                    pa.array([in_planes(np.diff(keys[a:b], prepend=np.uint32(0))) for a, b in pairs], pa.binary()),
                     pa.array([n[a:b].tobytes() for a, b in pairs], pa.binary()),
                 ],
                 ["bucket", "keys", "counts"],
@@ -131,7 +144,9 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
             # A key and its count share a word, so that sorting brings equal keys together in place.
-            words = np.concatenate([np.frombuffer(r["keys"], np.uint32).astype(np.uint64) << np.uint64(32) | np.frombuffer(r["counts"], np.uint32) for r in rows])
+            words = np.concatenate(
+                [np.cumsum(from_planes(r["keys"]), dtype=np.uint64) << np.uint64(32) | np.frombuffer(r["counts"], np.uint32) for r in rows]
+            )
             words.sort()
             keys = (words >> np.uint64(32)).astype(np.uint32)
             first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
@@ -161,20 +176,21 @@ def _by_set(bucket: int, bits: int, entries: list[tuple[np.ndarray, ...]]) -> pa
     parts, at = np.unique(names >> np.uint64(64 - bits), return_index=True)
     cut = np.append(at, len(names))
     cut_shingles = np.append(0, ends)[cut]
-    columns = [(x, cut) for x in (names, ns, sizes)] + [(x[order], cut_shingles) for x in shingles]
-    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary()) for x, edges in columns]
+    columns = [(names, cut, bytes), (ns, cut, in_planes), (sizes, cut, in_planes)] + [(x[order], cut_shingles, bytes) for x in shingles]
+    packed = [pa.array([write(x[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary()) for x, edges, write in columns]
     where = [pa.array(parts.astype(np.int32)), pa.array(np.full(len(parts), bucket, np.int32))]
     return pa.record_batch(where + packed, ["part", "bucket", "sets", "ns", "sizes", "classes", "keys", "low"])
 
 
 def _put_together(rows: list[dict], percent: int) -> pa.RecordBatch:
     """The sets of which at least ``percent`` of the shingles are repeated, from the rows of all buckets."""
-    column = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
     ranks = np.concatenate(
         [shingle_ranks(np.frombuffer(r["classes"], np.uint8), r["bucket"], np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["low"], np.uint8)) for r in rows]
     )
-    names, first, owner = np.unique(column("sets", np.int64), return_index=True, return_inverse=True)
-    n, owner = column("ns", np.uint32)[first].astype(np.int64), np.repeat(owner, column("sizes", np.uint32))
+    names, entry = np.unique(np.concatenate([np.frombuffer(r["sets"], np.int64) for r in rows]), return_inverse=True)
+    n = np.zeros(len(names), np.int64)
+    np.maximum.at(n, entry, np.concatenate([from_planes(r["ns"]) for r in rows]).astype(np.int64))
+    owner = np.repeat(entry, np.concatenate([from_planes(r["sizes"]) for r in rows]))
     common = np.bincount(owner, minlength=len(names))
     # What copies sent by several tasks repeat only adds to the count, so no set is lost here.
     owner, ranks = (x[(100 * common >= percent * n)[owner]] for x in (owner, ranks))
@@ -207,22 +223,23 @@ def repeated_shingles(texts: DataFrame, percent: int) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket's known keys come before the texts' shingles."""
         for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
-            repeated, classes, entries, held = np.zeros(0, np.uint32), None, [], 0
+            repeated, classes, entries, held = np.zeros(0, np.uint32), np.zeros(0, np.uint8), [], 0
             for row in rows:
                 keys = np.frombuffer(row["keys"], np.uint32)
                 if row["classes"] is not None:
                     repeated, classes = keys, np.frombuffer(row["classes"], np.uint8)
                     continue
-                if not len(repeated) or not len(keys):
-                    continue
-                place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
-                hit = repeated[place] == keys
-                sizes = np.frombuffer(row["sizes"], np.uint32)
-                who, n = np.unique(np.repeat(np.arange(len(sizes)), sizes)[hit], return_counts=True)
-                names, ns = np.frombuffer(row["sets"], np.int64)[who], np.frombuffer(row["ns"], np.uint32)[who]
+                place = np.searchsorted(repeated, keys)
+                hit = place < len(repeated)
+                hit[hit] = repeated[place[hit]] == keys[hit]
+                sizes, ns = from_planes(row["sizes"]), from_planes(row["ns"])
+                n = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[hit], minlength=len(sizes))
+                # A set's size goes on even if none of its shingles here is repeated.
+                who = np.flatnonzero((n > 0) | (ns > 0))
                 if len(who):
-                    entries.append((names, ns, n.astype(np.uint32), classes[place[hit]], keys[hit], np.frombuffer(row["low"], np.uint8)[hit]))
-                    held += int(hit.sum())
+                    names, low = np.frombuffer(row["sets"], np.int64)[who], np.frombuffer(row["low"], np.uint8)[hit]
+                    entries.append((names, ns[who], n[who], classes[place[hit]], keys[hit], low))
+                    held += len(low)
                 if held >= _BUCKET:
                     yield _by_set(bucket, bits, entries)
                     entries, held = [], 0
