@@ -1,6 +1,9 @@
 """CSV exchange files and the report and model outputs written to disk."""
 
+import csv
+import io
 import os
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from workforce.ml import pipeline
 from workforce.plans import reports
 from workforce.sources import read_table
 from workforce.sources.csv import read_table_csv, write_table_csv
+from workforce.sources.records import csv_records
 
 
 def _csv_files(path):
@@ -39,6 +43,26 @@ def test_sorted_csv_keeps_order(spark, scratch):
     assert rows == sorted(rows, reverse=True)
 
 
+def test_one_csv_file_with_line_breaks_is_read_in_many_parts(spark, scratch):
+    pick = random.Random(4)
+    words = ["plain", 'a ""quoted"" word', "x, y", "first\nsecond", "\n\n", "a\r\nb", "long\n" * 60, ""]
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w", newline="") as out:
+        out.write('id,"two\nlines",c\n')
+        for k in range(400):
+            out.write(f'{k},"{pick.choice(words)}","{pick.choice(words)}"\n' + "\n" * (k % 50 == 0))
+    with open(path, newline="") as written:
+        expected = [r for r in csv.reader(written) if r][1:]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        records = [r.record for r in csv_records(spark, path).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = [next(csv.reader(io.StringIO(r, newline=""))) for r in records]
+    assert len(expected) == 400 and sorted(found) == sorted(expected)
+
+
 def test_department_workbook_files(spark, scratch):
     paths = reports.write_department_workbook(spark, sf_dir("sf0.001"), scratch)
     for p in paths.values():
