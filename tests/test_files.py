@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from workforce.ml import pipeline
+from workforce.operators.dashboards import write_bi_extract
 from workforce.plans import reports
 from workforce.sources import read_table
 from workforce.sources.csv import read_table_csv, write_table_csv
@@ -63,6 +64,14 @@ def test_one_csv_file_with_line_breaks_is_read_in_many_parts(spark, scratch):
     assert len(expected) == 400 and sorted(found) == sorted(expected)
 
 
+def test_dashboard_extract_is_one_sorted_file(spark, scratch):
+    ids = spark.range(0, 5000, numPartitions=7).select(((F.col("id") * 7919) % 5000).alias("EmployeeID"), F.lit("x").alias("Department"))
+    write_bi_extract(ids, os.path.join(scratch, "extract"))
+    (name,) = _csv_files(os.path.join(scratch, "extract"))
+    with open(os.path.join(scratch, "extract", name)) as written:
+        assert written.read().splitlines() == ["EmployeeID,Department", *(f"{k},x" for k in range(5000))]
+
+
 def test_department_workbook_files(spark, scratch):
     paths = reports.write_department_workbook(spark, sf_dir("sf0.001"), scratch)
     for p in paths.values():

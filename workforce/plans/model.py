@@ -64,8 +64,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def risk_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The risk table of current employees (no files written)."""
-    return pipeline.score_current_employees(fitted_model(spark, tables_dir), _employees(spark, tables_dir))
+    """The risk table of current employees (no files written), scored once per folder and kept beside the fit."""
+
+    def score(employees: DataFrame) -> DataFrame:
+        return pipeline.score_current_employees(fitted_model(spark, tables_dir), employees).checkpoint()
+
+    return _fitted_once(spark, tables_dir, "risk", score)
 
 
 def score_attrition_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
