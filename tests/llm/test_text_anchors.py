@@ -1,8 +1,10 @@
+import hashlib
 import random
 
 import numpy as np
 
 from tests.llm.rows import ODD_ROWS, documents
+from workforce.llm.hashed_text import mixed
 from workforce.llm.text_anchors import _K, _S, closed_syncmers, edited_text, fingerprint, fingerprint_documents, likeness
 
 
@@ -21,6 +23,19 @@ def test_anchors_depend_on_their_own_text_only():
     assert 1.4 * len(text) / (_K - _S + 1) < len(at) < 2.8 * len(text) / (_K - _S + 1)
 
 
+def test_anchors_are_those_of_a_plain_search():
+    text = words(9, 60) + " aaaaaaaaaaaaaaaaaaaa \u6f22\u5b57 end"
+    inner = []
+    for i in range(len(text) - _S + 1):
+        number = 0
+        for c in text[i : i + _S]:
+            number = (number * 0x100000001B3 + ord(c)) % 2**64
+        inner.append(int(mixed(np.array([number], np.uint64))[0]))
+    covered = [inner[i : i + _K - _S + 1] for i in range(len(text) - _K + 1)]
+    expected = [i for i, hashes in enumerate(covered) if min(hashes) in (hashes[0], hashes[-1])]
+    assert closed_syncmers(np.frombuffer(text.encode("utf-32-le"), np.uint32))[0].tolist() == expected
+
+
 def test_likeness_follows_the_shared_part():
     text, other = words(3, 600), words(4, 600)
     assert likeness(fingerprint(text), fingerprint(text)) == 1
@@ -52,6 +67,8 @@ def test_next_document_across_tasks(spark):
     ordered = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r))
     assert sum(map(len, found.values())) == len(rows)
     for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
-        edited = fingerprint(edited_text(text, after))
-        assert any((r.n_chars, r.fingerprint, r.edited_fingerprint) == (len(text), fingerprint(text), edited) for r in found[i]), i
+        changed, mark = edited_text(text, after), fingerprint(text)
+        edited, digest = fingerprint(changed), hashlib.sha256(changed.encode()).hexdigest()
+        expected = (len(text), digest, mark, edited, likeness(mark, edited), likeness(mark, fingerprint(after)))
+        assert any(tuple(r)[1:] == expected for r in found[i]), i
     assert fingerprint_documents(documents(spark, [])).count() == 0
