@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 from tests.llm.rows import ODD_ROWS, documents
 from workforce.llm.decontamination import find_leaks, without_leaks
 
@@ -30,6 +33,36 @@ def test_finds_whole_and_slightly_changed_items(spark):
     assert kept.count() == len(rows) - 4
 
 
+def shingles(words):
+    return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+
+def alike(a, b):
+    return (a & b).total() / (a | b).total() if a and b else 0
+
+
+def test_finds_what_a_search_of_all_windows_finds(spark):
+    pick = random.Random(8)
+    word = lambda: f"w{pick.randrange(3000)}"
+    items = [[word() for _ in range(pick.randrange(30, 120))] for _ in range(25)]
+    rows = []
+    for k in range(150):
+        # Up to four words of the item are replaced, so many texts lie close to the limit.
+        copy = list(pick.choice(items))
+        for _ in range(k % 5):
+            copy[pick.randrange(len(copy))] = word()
+        rows.append((k, [word() for _ in range(pick.randrange(40))] + copy + [word() for _ in range(pick.randrange(40))]))
+    expected = {
+        (k, n)
+        for k, text in rows
+        for n, item in enumerate(items)
+        if max(alike(shingles(text[i : i + len(item)]), shingles(item)) for i in range(max(1, len(text) - len(item) + 1))) >= 0.8
+    }
+    leaks = find_leaks(documents(spark, [(k, " ".join(t)) for k, t in rows]), benchmark(spark, [(n, " ".join(i)) for n, i in enumerate(items)]))
+    found = {(r.doc_id, r.item_id) for r in leaks.collect()}
+    assert 50 < len(expected) < 150 and found <= expected and len(found) >= 0.99 * len(expected)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).count() == 0
     assert find_leaks(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == 0
