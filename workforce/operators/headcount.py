@@ -1,10 +1,10 @@
-"""Headcount: by education, hires over time, and shares per category."""
+"""Headcount: by education, hires over time, shares per category, and who stays how long."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from workforce.functions import round_ratio
+from workforce.functions import is_yes, round_ratio
 
 
 def tenure_by_education(employees: DataFrame) -> DataFrame:
@@ -72,3 +72,30 @@ HEADCOUNT_SHARE_SQL = """
 SELECT Department, COUNT(*) AS headcount, COUNT(*) / SUM(COUNT(*)) OVER () AS share
 FROM employees GROUP BY Department
 """
+
+
+def retention_by_tenure(employees: DataFrame) -> DataFrame:
+    """Share of a department's staff still there after each year of tenure, by the Kaplan-Meier estimate.
+
+    Leavers count as leaving at their tenure.  Everyone else counts for as long as they have been employed so far, so that
+    recent joiners don't make a department look worse.  Employees without a tenure are left out.
+    """
+    tenures = employees.where("TenureYears IS NOT NULL").groupBy("Department", "TenureYears").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_yes("Attrition")).alias("leavers")
+    )
+    # One row per department and year of tenure, however many employees there are.
+    by_tenure = Window.partitionBy("Department").orderBy("TenureYears")
+    at_risk = F.sum("_n").over(by_tenure.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = tenures.withColumn("at_risk", at_risk).withColumn("_stayed", (F.col("at_risk") - F.col("leavers")) / F.col("at_risk"))
+    retained = F.product("_stayed").over(by_tenure.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.select("Department", "TenureYears", "at_risk", "leavers", retained.alias("retained_share"))
+
+
+RETENTION_BY_TENURE_SQL = """
+WITH t AS (SELECT Department, TenureYears, COUNT(*) AS n, COUNT(*) FILTER (WHERE lower(trim(Attrition, ' \t\r\n')) = 'yes') AS leavers
+           FROM employees WHERE TenureYears IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(SUM(n) OVER (PARTITION BY Department ORDER BY TenureYears DESC) AS BIGINT) AS at_risk FROM t)
+SELECT Department, TenureYears, at_risk, leavers,
+       product(1 - leavers / at_risk) OVER (PARTITION BY Department ORDER BY TenureYears) AS retained_share
+FROM r
+"""

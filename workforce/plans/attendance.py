@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.operators import attendance as ops
-from workforce.sources import read_table
+from workforce.operators import before_exit
+from workforce.sources import read_table, read_tables
 
 
 def attendance_by_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,3 +24,9 @@ def attendance_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_attendance_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of attendance rows per month that arrived more than 45 days after the month ended."""
     return ops.late_attendance_share(read_table(spark, tables_dir, "attendance"))
+
+
+def attendance_before_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance in the months before people leave, against colleagues who stay."""
+    tables = read_tables(spark, tables_dir, ("employees", "employee_updates", "attendance"))
+    return before_exit.attendance_before_exit(*tables.values())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workforce.ml import pay_gap
 from workforce.operators import compensation as ops
 from workforce.sources import read_table
 
@@ -48,3 +49,8 @@ def salary_raise_by_department(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.salary_raise_by_department(
         read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "salary_history")
     )
+
+
+def adjusted_pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay gap between genders, before and after allowing for department, role and tenure."""
+    return pay_gap.adjusted_pay_gap(read_table(spark, tables_dir, "employees"))
