@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.ml import features, pipeline, segments, split
+from workforce.ml import calibration, explain, features, pipeline, segments, split
 from workforce.ml.forest import feature_importance as top_importances
 from workforce.operators.changes import upsert_employee_changes
 from workforce.sources import read_table, shared_dir
@@ -123,6 +123,24 @@ def risk_band_transitions(spark: SparkSession, tables_dir: str, out_dir: str | N
     return moves
 
 
+def explain_attrition_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each current employee has their risk score: what every feature adds or takes away."""
+    forest_dir = shared_dir(spark, "explained_forest", unique=True)
+    return explain.explain_current_employees(fitted_model(spark, tables_dir), _employees(spark, tables_dir), forest_dir)
+
+
+def calibrate_attrition_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of leaving and expected replacement cost per employee, scored by forests that never saw them.
+
+    Also writes expected leavers and costs per department as CSV to ``out_dir``.
+    """
+    employees = _employees(spark, tables_dir)
+    found = calibration.calibrate_attrition_risk(employees).checkpoint()
+    summary = calibration.expected_by_department(found, employees)
+    write_table_csv(summary, _out(spark, out_dir, "expected_leavers"), order_by="Department", single_file=True)
+    return found
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve most important features of the attrition forest."""
     return top_importances(fitted_model(spark, tables_dir).model, spark)
