@@ -37,6 +37,12 @@ def rule_category(points: Column) -> Column:
     return out
 
 
+def rule_category_rank(category: Column) -> Column:
+    """1 for the lowest category of :func:`rule_category`, rising with the risk."""
+    rising = (RULE_DEFAULT_CATEGORY, *(label for label, _ in reversed(RULE_CATEGORIES)))
+    return F.array_position(F.array(*map(F.lit, rising)), category)
+
+
 def risk_band(score: Column, edges=RISK_BAND_EDGES, labels=RISK_BAND_LABELS) -> Column:
     """Label of the right-closed interval (edges[i], edges[i+1]] holding the score.
 

@@ -13,6 +13,7 @@ from workforce.sources.tables import table_path
 from workforce.streaming.attendance_load import IncrementalAttendanceLoad
 from workforce.streaming.attendance_totals import AttendanceMonthlyTotals
 from workforce.streaming.attrition_events import AttritionEventsStream
+from workforce.streaming.risk_alerts import RiskAlerts
 
 
 def attendance_stream_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +35,10 @@ def incremental_attendance_load(spark: SparkSession, tables_dir: str) -> DataFra
     job = IncrementalAttendanceLoad(spark, shared_dir(spark, "attendance_load", unique=True), window_days=183)
     job.run(read_table(spark, tables_dir, "attendance"))
     return job.table()
+
+
+def risk_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for current employees whom a change in the feed, read as a stream, lifts into a higher risk category."""
+    job = RiskAlerts(spark, read_table(spark, tables_dir, "employees"), shared_dir(spark, "risk_alerts", unique=True))
+    job.run(table_path(tables_dir, "employee_updates"))
+    return job.alerts()
