@@ -3,11 +3,12 @@
 import math
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
-from workforce.ml import features, metrics, pipeline, segments, split
+from workforce.ml import features, forest, metrics, pipeline, segments, split
 from workforce.ml.forest import feature_importance
 from workforce.plans import model as jobs
 
@@ -93,6 +94,31 @@ def test_kmeans_recovers_separated_groups(spark):
     assert len({next(iter(s)) for s in by_group.values()}) == 4
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """Trees and parts of the table in each fit of a forest."""
+    seen, fit = [], RandomForestClassifier.fit
+
+    def recorded(self, df):
+        seen.append((self.getNumTrees(), df.rdd.getNumPartitions()))
+        return fit(self, df)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+    return seen
+
+
+def test_forest_grown_a_few_trees_at_a_time_has_them_all(spark, fits, monkeypatch):
+    monkeypatch.setattr(forest, "CELLS_A_CORE", -(-1200 // spark.sparkContext.defaultParallelism))
+    people = spark.range(400).selectExpr("id % 20 AS a", "id % 7 AS b", "int(pmod(hash(id), 30) < id % 20) AS label")
+    rows = forest.with_feature_vector(people, ["a", "b"]).cache()
+    model = forest.train_attrition_model(rows, weight_col=None, num_trees=7, max_depth=3, feature_subset="1")
+    assert [trees for trees, _ in fits] == [3, 3, 1] and model.getNumTrees == len(model.trees) == 7
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in model.trees}) > 3
+    for row in forest.predict_attrition(model, rows).limit(20).collect():
+        each = [tree.predictProbability(row.features)[1] for tree in model.trees]
+        assert row.AttritionRiskScore == pytest.approx(sum(each) / 7)
+
+
 def test_forest_scores_and_held_out_quality(spark):
     d = sf_dir("sf0.01")
     emp = jobs._employees(spark, d)
