@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
-from workforce.ml import features, forest, metrics, pipeline, segments, split
+from workforce.ml import features, forest, metrics, parts, pipeline, segments, split
 from workforce.ml.forest import feature_importance
 from workforce.plans import model as jobs
 
@@ -119,6 +119,13 @@ def test_forest_grown_a_few_trees_at_a_time_has_them_all(spark, fits, monkeypatc
         assert row.AttritionRiskScore == pytest.approx(sum(each) / 7)
 
 
+def test_parts_of_the_training_table_grow_in_number_not_in_size(spark, fits, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_A_TASK", 20)
+    employees = jobs._employees(spark, sf_dir("sf0.001"))
+    pipeline.fit_attrition_model(employees, num_trees=2, max_depth=2)
+    assert fits == [(2, math.ceil(employees.count() / 20))]
+
+
 def test_forest_scores_and_held_out_quality(spark):
     d = sf_dir("sf0.01")
     emp = jobs._employees(spark, d)
