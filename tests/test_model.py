@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
 from workforce.ml import features, forest, metrics, parts, pipeline, segments, split
 from workforce.ml.forest import feature_importance
+from workforce.ml.kmeans import settled_centres
 from workforce.plans import model as jobs
 
 
@@ -152,6 +154,25 @@ def test_standardize_and_weights_match_sql(spark, folder):
     assert_same_rows(jobs.balanced_class_weights(spark, d), duck(d, split.BALANCED_CLASS_WEIGHTS_SQL))
 
 
+def test_all_kmeans_starts_share_their_passes(spark):
+    rows = np.random.default_rng(8).normal(size=(400, 2))
+    points = spark.createDataFrame(rows.tolist(), "x double, y double").repartition(3).checkpoint()
+    starts = [rows[5 * i : 5 * i + 3] for i in range(6)]
+    jobs = []
+    for count in (1, 6):
+        spark.sparkContext.setJobGroup(f"starts-{count}", "k-means")
+        found = settled_centres(points, [starts[0]] * count, 300)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"starts-{count}")))
+        assert len(found) == count and all(np.array_equal(c, found[0][0]) for c, _ in found)
+    assert jobs[0] == jobs[1]
+    for first, (centres, cost) in zip(starts, settled_centres(points, starts, 300)):
+        expected = first
+        for _ in range(300):
+            away = ((rows[:, None] - expected) ** 2).sum(axis=2)
+            expected = np.array([rows[away.argmin(axis=1) == j].mean(axis=0) for j in range(3)])
+        assert centres == pytest.approx(expected) and cost == pytest.approx(away.min(axis=1).sum())
+
+
 def test_personas_are_a_kmeans_fixed_point(spark):
     d = sf_dir("sf0.001")
     emp = jobs._employees(spark, d)
