@@ -1,11 +1,14 @@
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 
 from tests.llm.rows import ODD_ROWS, documents
+from workforce.llm.corpus import keyed_texts
 from workforce.llm.hashed_text import mixed
-from workforce.llm.text_anchors import _K, _S, closed_syncmers, edited_text, fingerprint, fingerprint_documents, likeness
+from workforce.llm.text_anchors import _K, _S, closed_syncmers, edited_text, fingerprint, fingerprint_documents, in_ranges, likeness
+from workforce.sources.tables import checkpoint_root
 
 
 def words(seed, n):
@@ -72,3 +75,20 @@ def test_next_document_across_tasks(spark):
         expected = (len(text), digest, mark, edited, likeness(mark, edited), likeness(mark, fingerprint(after)))
         assert any(tuple(r)[1:] == expected for r in found[i]), i
     assert fingerprint_documents(documents(spark, [])).count() == 0
+
+
+def test_each_range_of_ids_ends_with_the_text_that_follows(spark):
+    rows = [(k * k, f"text {k}") for k in range(40)] + [(2**60 + k, "far") for k in range(3)]
+    ranges = {}
+    for r in in_ranges(keyed_texts(documents(spark, rows)), 6).collect():
+        ranges.setdefault(r["_range"], []).append((r["_borrowed"], r["_id"], r["_text"]))
+    ordered = [sorted(ranges[k]) for k in sorted(ranges)]
+    assert 4 <= len(ordered) <= 6 and [r[1:] for part in ordered for r in part[:-1]] == rows
+    assert [part[-1] for part in ordered] == [(True, *part[0][1:]) for part in ordered[1:] + ordered[:1]]
+
+
+def test_fingerprints_are_not_kept_in_files(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert fingerprint_documents(documents(spark, [(k, words(k, 30)) for k in range(20)])).count() == 20
+    assert set(folder.rglob("*.parquet")) == before

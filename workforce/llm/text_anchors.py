@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table, shuffle_width, stored
+from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table, shuffle_width
 from workforce.llm.hashed_text import mixed
 
 _K, _S = 12, 4
@@ -123,42 +123,42 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     :func:`edited_text` with it.  A null text counts as empty, a null id as the smallest; rows of one id follow
     each other in the order of their texts.  Texts of one row alone are followed by themselves.
     """
-    names = ["_id", *(f.split()[0] for f in _MARKS.split(", ")), "part", "first_text", "last_text"]
-    kept = f"_id long, {_MARKS}, part long, first_text string, last_text string"
+    names = ["_id", *(f.split()[0] for f in _MARKS.split(", "))]
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, first, last = TaskContext.get().partitionId(), None, None
+        last = None
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["_id"].tolist(), batch["_text"]):
+            for doc_id, text, borrowed in zip(batch["_id"].tolist(), batch["_text"], batch["_borrowed"].tolist()):
                 mark = fingerprint(text)
-                if last is None:
-                    first = text
-                else:
-                    rows.append((last[0], *_described(*last[1:], text, mark), None, None, None))
-                last = doc_id, text, mark
+                if last is not None:
+                    rows.append((last[0], *_described(*last[1:], text, mark)))
+                last = None if borrowed else (doc_id, text, mark)
             yield pd.DataFrame(rows, columns=names)
-        if last is not None:
-            # The document after the last lies in another task; see below.
-            yield pd.DataFrame([(last[0], *[None] * 6, part, first, last[1])], columns=names)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                (i, *_described(text, fingerprint(text), after, fingerprint(after)))
-                for i, text, after in zip(batch["_id"], batch["last_text"], batch["after"])
-            ]
-            yield pd.DataFrame(rows, columns=names[:7])
-
-    ordered = keyed_texts(docs).repartitionByRange(shuffle_width(docs.sparkSession), "_id").sortWithinPartitions("_id", "_text")
-    found = stored(ordered.mapInPandas(follow, kept), "fingerprints")
-    # One row a task, so these windows without a key stay small.
-    ends = found.where("part IS NOT NULL")
-    by_part = Window.orderBy("part")
-    first = F.first("first_text").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    after = F.coalesce(F.lead("first_text").over(by_part), first).alias("after")
-    last = ends.select("_id", "last_text", after).mapInPandas(finish, f"_id long, {_MARKS}")
-    return found.where("part IS NULL").select(last.columns).unionByName(last).select(public_id(), *last.columns[1:])
+    width = shuffle_width(docs.sparkSession)
+    ranged = in_ranges(keyed_texts(docs), width)
+    ordered = ranged.repartitionById(width, "_range").sortWithinPartitions("_range", "_borrowed", "_id", "_text")
+    return ordered.mapInPandas(follow, f"_id long, {_MARKS}").select(public_id(), *names[1:])
+
+
+def in_ranges(texts: DataFrame, width: int) -> DataFrame:
+    """``texts`` with the number of each row's range of ids, up to ``width`` of them with about as many rows each.
+
+    Each range also has, marked as ``_borrowed``, the text that comes after its last: the first of the next range, or of
+    the first range after the last.  So every range can be read on its own.
+    """
+    steps = [k / width for k in range(1, width)] or [0.5]
+    bounds = texts.agg(F.percentile_approx("_id", steps, max(10_000, 10 * width))).first()[0] or [0]
+    splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
+    numbered = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(texts.withColumn("_at", F.col("_id").cast("double")))
+    ranged = numbered.select(F.col("_range").cast("int"), "_id", "_text")
+    # One id a range.
+    firsts = sorted(tuple(r) for r in ranged.groupBy("_range").agg(F.min("_id")).collect())
+    before = {first: firsts[k - 1][0] for k, (_, first) in enumerate(firsts)}
+    to = F.broadcast(texts.sparkSession.createDataFrame(list(before.items()), "_id long, _range int"))
+    borrowed = texts.join(to, "_id").groupBy("_range", "_id").agg(F.min("_text").alias("_text"))
+    return ranged.withColumn("_borrowed", F.lit(False)).unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
