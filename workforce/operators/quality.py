@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from workforce.operators.joins import in_parts, without_known
 from workforce.sources.schemas import FACT_TABLES, HR_TABLES, PRIMARY_KEYS
 
 # Longest text accepted per employee column, in characters.
@@ -81,7 +82,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def _key_and_domain_counts(df: DataFrame, table: str, domains: list[tuple[str, object]]) -> DataFrame:
     """NULL and repeated keys and the given domain checks of one table, from one scan."""
     key, names = PRIMARY_KEYS[table], [name for name, _ in domains]
-    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *(F.count_if(cond).alias(name) for name, cond in domains))
+    checked = in_parts(df.select(F.col(key).alias("_key"), *(cond.alias(name) for name, cond in domains)), df.count(), "_key")
+    per_key = checked.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"), *(F.count_if(name).alias(name) for name in names))
     counts = {
         "null_key": F.when(F.col("_key").isNull(), F.col("_rows")),
         "duplicate_key": F.when(F.col("_key").isNotNull(), F.col("_rows") - 1),
@@ -100,15 +102,16 @@ def check_foreign_keys(tables: dict[str, DataFrame], facts=FACT_TABLES) -> DataF
     """Per fact table: rows whose non-NULL EmployeeID is not an employee (orphan_employee).
 
     Facts are first counted per EmployeeID (partial aggregation collapses a
-    hot employee), then anti-joined to the distinct employee ids.
+    hot employee), then compared with the distinct employee ids.
     """
-    employee_ids = tables["employees"].select("EmployeeID").filter(F.col("EmployeeID").isNotNull()).distinct()
+    employees = tables["employees"]
+    employee_ids = in_parts(employees.select("EmployeeID").filter(F.col("EmployeeID").isNotNull()), employees.count(), "EmployeeID").distinct()
     parts = []
     for table in facts:
         per_employee = tables[table].filter(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID").agg(
             F.count(F.lit(1)).alias("_rows")
         )
-        orphans = per_employee.join(employee_ids, "EmployeeID", "left_anti").agg(
+        orphans = without_known(per_employee, employee_ids, "EmployeeID").agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_employee")
         )
         parts.append(_long_form(table, orphans, ["orphan_employee"]))
