@@ -37,6 +37,15 @@ def test_parts_grow_in_number_not_in_size(spark, monkeypatch):
     assert in_parts(spark.range(1000), 1000, "id").rdd.getNumPartitions() == 100
 
 
+def test_the_extract_sends_no_employee_table_to_every_executor(spark, tables):
+    ids = tables["employees"].select("EmployeeID")
+    risk = ids.select("EmployeeID", F.lit(0.5).alias("AttritionRiskScore"), F.lit("Medium").alias("RiskCategory"))
+    personas = ids.select("EmployeeID", F.lit(1).alias("Segment"), F.lit("Stable Core").alias("SegmentLabel"))
+    extract = bi_extract(tables["employees"], risk, personas)
+    assert "Broadcast" not in _plan(extract)
+    assert extract.where("AttritionRiskScore = 0.5 AND Segment = 1").count() == 200
+
+
 def test_facts_are_counted_before_they_meet_the_employees(spark, tables):
     found = check_foreign_keys(tables)
     plan = _plan(found)
