@@ -52,3 +52,16 @@ def test_facts_are_counted_before_they_meet_the_employees(spark, tables):
     assert "LeftAnti" not in plan and "Broadcast" not in plan
     assert {r["violations"] for r in found.collect()} == {20}
     assert {r["violations"] for r in audit_table_integrity(tables).where("check_name = 'duplicate_key'").collect()} == {0}
+
+
+def test_attendance_is_joined_in_parts(spark, tables, monkeypatch):
+    seen = []
+
+    class Spreads(synthesis.Spreads):
+        def __init__(self, rows, *args):
+            seen.append(rows)
+            super().__init__(rows, *args)
+
+    monkeypatch.setattr(synthesis, "Spreads", Spreads)
+    synthesis.synthesize_attendance(tables["employees"], tables["attendance"])
+    assert "Broadcast" not in _plan(seen[0])
