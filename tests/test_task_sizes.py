@@ -65,3 +65,16 @@ def test_attendance_is_joined_in_parts(spark, tables, monkeypatch):
     monkeypatch.setattr(synthesis, "Spreads", Spreads)
     synthesis.synthesize_attendance(tables["employees"], tables["attendance"])
     assert "Broadcast" not in _plan(seen[0])
+
+
+def test_kmeans_starts_share_one_copy_of_the_points(spark, monkeypatch):
+    shared, fit = [], KMeans.fit
+
+    def spied(self, points, *args):
+        shared.append(points.storageLevel.useMemory)
+        return fit(self, points, *args)
+
+    monkeypatch.setattr(KMeans, "fit", spied)
+    rows = spark.range(40).select(F.col("id").alias("EmployeeID"), (F.col("id") % 4 * 10).alias("x"))
+    assert kmeans_segments(rows, cols=("x",), restarts=3).select("Segment").distinct().count() == 4
+    assert shared == [True] * 3
