@@ -67,6 +67,18 @@ def test_attendance_is_joined_in_parts(spark, tables, monkeypatch):
     assert "Broadcast" not in _plan(seen[0])
 
 
+def test_rows_of_a_busy_employee_are_not_gathered_to_find_unknown_ones(spark, tables):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        checked = classify_rows(tables)["attendance"]
+        assert "SortMergeJoin" not in _plan(checked)
+        assert checked.where("_reason = 'orphan_employee'").count() == 20
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_kmeans_starts_share_one_copy_of_the_points(spark, monkeypatch):
     shared, fit = [], KMeans.fit
 

@@ -17,10 +17,14 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from workforce.operators.joins import in_parts, small_side, without_known
 from workforce.sources.schemas import FACT_TABLES, HR_TABLES, PRIMARY_KEYS
 
 QUARANTINE = "quarantine"
 
+#: Up to so many unknown employee ids are sent to every executor; they take some 40 bytes each.
+MOST_BROADCAST_ORPHANS = 2_000_000
+
 
 def _keep_one_per_key(df: DataFrame, table: str) -> DataFrame:
     """Number the copies of each key (``_copy`` 1 is kept); NULL keys bypass the window.
@@ -34,7 +38,7 @@ def _keep_one_per_key(df: DataFrame, table: str) -> DataFrame:
     order += [F.col("Age").isNull()] if table == "employees" else []
     # Copies are otherwise identical, so ordering by every column just makes the choice repeatable.
     order += [F.asc_nulls_first(c) for c in df.columns if c != key]
-    keyed = df.filter(F.col(key).isNotNull()).withColumn(
+    keyed = in_parts(df.filter(F.col(key).isNotNull()), df.count(), key).withColumn(
         "_copy", F.row_number().over(Window.partitionBy(key).orderBy(*order))
     )
     return keyed.unionByName(df.filter(F.col(key).isNull()).withColumn("_copy", F.lit(1)))
@@ -66,10 +70,11 @@ def classify_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         key = PRIMARY_KEYS[table]
         df = tables[table]
         df = _keep_one_per_key(df, table)
-        # Orphan ids are found on distinct ids (a hot employee collapses map-side), so the
-        # rows meet only the small orphan set, which adaptive execution can broadcast.
+        # Orphan ids are found on distinct ids (a hot employee collapses map-side), so the rows
+        # meet only the small orphan set and stay where they are, those of a hot employee too.
         fact_ids = df.select(F.col("EmployeeID").alias("_known_id")).filter(F.col("_known_id").isNotNull()).distinct()
-        orphan_ids = fact_ids.join(loaded_ids, "_known_id", "left_anti").withColumn("_orphan", F.lit(True))
+        orphan_ids = without_known(fact_ids, loaded_ids, "_known_id").withColumn("_orphan", F.lit(True))
+        orphan_ids = small_side(orphan_ids, most_rows=MOST_BROADCAST_ORPHANS)
         df = df.join(orphan_ids, df["EmployeeID"] == orphan_ids["_known_id"], "left")
         df = df.withColumn(
             "_reason",
