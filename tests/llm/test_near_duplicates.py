@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_ROWS, documents
 from workforce.llm.components import connected_components
+from workforce.llm.corpus import keyed_texts
 from workforce.llm.near_duplicates import group_near_duplicates, link_near_duplicates, without_near_duplicates
-from workforce.llm.shingle_ranks import bucket_bits, dealt_shingles, from_planes, shingle_ranks
+from workforce.llm.shingle_ranks import _repeated, bucket_bits, dealt_shingles, from_planes, shingle_ranks
 
 
 def shingles(text):
@@ -97,3 +99,9 @@ def test_largest_corpora_find_each_shingle_in_its_bucket():
         assert from_planes(row["sizes"]).sum() == len(keys)
         ranks += shingle_ranks(np.full(len(keys), 127, np.uint8), row["bucket"], keys, low).tolist()
     assert sorted(ranks) == [(127 << 56) + (s >> 8) for s in shingles.tolist()]
+
+
+def test_each_task_reads_one_bucket_of_shingles(spark):
+    texts = keyed_texts(documents(spark, edited_copies(3)))
+    read = _repeated(texts, 5).select("bucket", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(read) == len({r.task for r in read}) == 32

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from workforce.llm.corpus import keyed_texts, read_corpus_table, shuffle_width
+from workforce.llm.corpus import keyed_texts, memory_returned, read_corpus_table, shuffle_width
 from workforce.llm.line_index import LineIndex
 
 _KEYS_A_SHARD = 100_000
@@ -43,6 +43,7 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "index": [index.to_bytes()]})
 
 
+@memory_returned
 def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Look lines up in their shard, whose index comes before them in the sorted rows."""
     index, shard = None, None
@@ -61,18 +62,20 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_dropped", T.LongType())]))
-def _without_lines(texts: pd.Series, hashes: pd.Series, losses: pd.Series) -> pd.DataFrame:
-    kept_texts, dropped = [], []
-    for text, keys, lost in zip(texts, hashes, losses):
-        if lost is None or len(lost) == 0:
-            kept_texts.append(text)
-            dropped.append(0)
-            continue
-        lost, lines = set(lost.tolist()) - {0}, text.split("\n")
-        kept = [line for line, key in zip(lines, keys.tolist()) if key not in lost]
-        kept_texts.append("\n".join(kept))
-        dropped.append(len(lines) - len(kept))
-    return pd.DataFrame({"text": kept_texts, "n_dropped": dropped})
+@memory_returned
+def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        kept_texts, dropped = [], []
+        for text, keys, lost in zip(*batch):
+            if lost is None or len(lost) == 0:
+                kept_texts.append(text)
+                dropped.append(0)
+                continue
+            lost, lines = set(lost.tolist()) - {0}, text.split("\n")
+            kept = [line for line, key in zip(lines, keys.tolist()) if key not in lost]
+            kept_texts.append("\n".join(kept))
+            dropped.append(len(lines) - len(kept))
+        yield pd.DataFrame({"text": kept_texts, "n_dropped": dropped})
 
 
 def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table
+from workforce.llm.corpus import keyed_texts, memory_returned, public_id, read_corpus_table
 from workforce.llm.tokens import encoder, tokenizer_path
 from workforce.operators.ordering import with_position
 
@@ -91,6 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = 40
     A null or empty text gives one piece, the end id alone.  Repeated rows give repeated pieces.
     """
 
+    @memory_returned
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_file)
         for batch in batches:
@@ -119,6 +120,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096) -> DataFrame:
     table = pieces.sparkSession.sparkContext.broadcast(places(packing_patterns(histogram, sequence_length)))
     ranked = with_position(pieces, [F.col("_id"), F.col("start")], ["length"], name="_rank")
 
+    @memory_returned
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)

@@ -4,6 +4,7 @@ Most shingles of a corpus occur in one text only and can't link it to another, s
 Shingles travel packed: each task sorts its own into buckets by their leading bits and sends one array for
 each bucket.  The first shuffle finds the repeated shingles of a bucket and how frequent they are, the second
 looks every text's shingles up there, and the third brings those found back together, packed in the same way.
+Each task of these gets one bucket, so that what it holds doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from workforce.llm.corpus import memory_returned
 from workforce.llm.hashed_shingles import shingle_sets
 from workforce.llm.hashed_text import mixed
 
@@ -45,6 +47,7 @@ def set_id(shingles: np.ndarray) -> int:
 def shingle_set_sizes(texts: DataFrame) -> DataFrame:
     """``_id``, ``n`` (distinct shingles) and ``set_id`` (null without shingles) of each ``_text``."""
 
+    @memory_returned
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("_text"))]
@@ -125,6 +128,7 @@ def shingle_ranks(classes: np.ndarray, bucket: int, keys: np.ndarray, low: np.nd
 def _repeated(texts: DataFrame, bits: int) -> DataFrame:
     """Per bucket the shingle keys found in several texts, sorted, and their frequency classes."""
 
+    @memory_returned
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _gathered(batches):
             keys, n = np.unique(np.concatenate(sets) >> np.uint64(64 - bits - _KEY_BITS), return_counts=True)
@@ -141,6 +145,7 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
                 ["bucket", "keys", "counts"],
             )
 
+    @memory_returned
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
             # A key and its count share a word, so that sorting brings equal keys together in place.
@@ -156,7 +161,7 @@ def _repeated(texts: DataFrame, bits: int) -> DataFrame:
             yield pa.record_batch([pa.array([bucket], pa.int32()), *(pa.array([c], pa.binary()) for c in columns)], ["bucket", "keys", "classes"])
 
     counted = texts.mapInArrow(count, "bucket int, keys binary, counts binary")
-    dealt = counted.repartition(1 << bits, "bucket").sortWithinPartitions("bucket")
+    dealt = counted.repartitionById(1 << bits, F.col("bucket")).sortWithinPartitions("bucket")
     return dealt.mapInArrow(merge, "bucket int, keys binary, classes binary")
 
 
@@ -216,10 +221,12 @@ def repeated_shingles(texts: DataFrame, percent: int) -> DataFrame:
     bits = bucket_bits(texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0)
     known = _repeated(texts, bits).checkpoint()
 
+    @memory_returned
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, sets in _gathered(batches):
             yield dealt_shingles(names, sets, bits)
 
+    @memory_returned
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket's known keys come before the texts' shingles."""
         for bucket, rows in groupby(_rows(batches), lambda r: r["bucket"]):
@@ -246,12 +253,13 @@ def repeated_shingles(texts: DataFrame, percent: int) -> DataFrame:
             if entries:
                 yield _by_set(bucket, bits, entries)
 
+    @memory_returned
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), lambda r: r["part"]):
             yield _put_together(list(rows), percent)
 
     packed = texts.mapInArrow(pack, "bucket int, keys binary, low binary, sets binary, ns binary, sizes binary")
-    dealt = packed.unionByName(known, allowMissingColumns=True).repartition(1 << bits, "bucket")
+    dealt = packed.unionByName(known, allowMissingColumns=True).repartitionById(1 << bits, F.col("bucket"))
     columns = "part int, bucket int, sets binary, ns binary, sizes binary, classes binary, keys binary, low binary"
     found = dealt.sortWithinPartitions("bucket", F.col("classes").isNull()).mapInArrow(look_up, columns)
-    return found.repartition(1 << bits, "part").sortWithinPartitions("part").mapInArrow(put_together, "set_id long, n long, ranks array<long>")
+    return found.repartitionById(1 << bits, F.col("part")).sortWithinPartitions("part").mapInArrow(put_together, "set_id long, n long, ranks array<long>")

@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from workforce.llm.corpus import keyed_texts, public_id, read_corpus_table
+from workforce.llm.corpus import keyed_texts, memory_returned, public_id, read_corpus_table
 from workforce.llm.quality import fold, labelled_texts, training_labels
 from workforce.llm.word_automaton import Term, WordAutomaton
 
@@ -165,6 +165,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     # The lexicon comes from a bounded sample of texts, which bounds the automaton.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @memory_returned
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"_id": batch["_id"], "score": shared.value.scores(batch["_text"].tolist())})
@@ -176,6 +177,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
     """The documents that score below ``limit``, with all their columns as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @memory_returned
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = shared.value.scores([t or "" for t in batch.column("text").to_pylist()])
